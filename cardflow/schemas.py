@@ -108,3 +108,6 @@ TABLES = {
     "load_runs": LOAD_RUNS,
     "documents": DOCUMENTS,
 }
+
+# Transactions as stored in a dataset folder: partitioned by the date the batch began.
+STORED_TRANSACTIONS = T.StructType(TRANSACTIONS.fields + [T.StructField("batch_start", T.DateType(), True)])
