@@ -42,6 +42,29 @@ def dataset_schema_profile(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# Types are those the stored files declare, in Spark's names.
+DATASET_SCHEMA_PROFILE_SQL = """
+SELECT 'customer_profiles' AS table_name, 'CUSTOMER_ID' AS column_name, 'bigint' AS data_type, count(CUSTOMER_ID)::BIGINT AS non_null_count, count(*)::BIGINT AS row_count FROM customer_profiles
+UNION ALL SELECT 'customer_profiles' AS table_name, 'x_customer_id' AS column_name, 'double' AS data_type, count(x_customer_id)::BIGINT AS non_null_count, count(*)::BIGINT AS row_count FROM customer_profiles
+UNION ALL SELECT 'customer_profiles' AS table_name, 'y_customer_id' AS column_name, 'double' AS data_type, count(y_customer_id)::BIGINT AS non_null_count, count(*)::BIGINT AS row_count FROM customer_profiles
+UNION ALL SELECT 'customer_profiles' AS table_name, 'mean_amount' AS column_name, 'double' AS data_type, count(mean_amount)::BIGINT AS non_null_count, count(*)::BIGINT AS row_count FROM customer_profiles
+UNION ALL SELECT 'customer_profiles' AS table_name, 'std_amount' AS column_name, 'double' AS data_type, count(std_amount)::BIGINT AS non_null_count, count(*)::BIGINT AS row_count FROM customer_profiles
+UNION ALL SELECT 'customer_profiles' AS table_name, 'mean_nb_tx_per_day' AS column_name, 'double' AS data_type, count(mean_nb_tx_per_day)::BIGINT AS non_null_count, count(*)::BIGINT AS row_count FROM customer_profiles
+UNION ALL SELECT 'terminal_profiles' AS table_name, 'TERMINAL_ID' AS column_name, 'bigint' AS data_type, count(TERMINAL_ID)::BIGINT AS non_null_count, count(*)::BIGINT AS row_count FROM terminal_profiles
+UNION ALL SELECT 'terminal_profiles' AS table_name, 'x_terminal_id' AS column_name, 'double' AS data_type, count(x_terminal_id)::BIGINT AS non_null_count, count(*)::BIGINT AS row_count FROM terminal_profiles
+UNION ALL SELECT 'terminal_profiles' AS table_name, 'y_terminal_id' AS column_name, 'double' AS data_type, count(y_terminal_id)::BIGINT AS non_null_count, count(*)::BIGINT AS row_count FROM terminal_profiles
+UNION ALL SELECT 'tx_history' AS table_name, 'TRANSACTION_ID' AS column_name, 'bigint' AS data_type, count(TRANSACTION_ID)::BIGINT AS non_null_count, count(*)::BIGINT AS row_count FROM tx_history
+UNION ALL SELECT 'tx_history' AS table_name, 'TX_DATETIME' AS column_name, 'timestamp_ntz' AS data_type, count(TX_DATETIME)::BIGINT AS non_null_count, count(*)::BIGINT AS row_count FROM tx_history
+UNION ALL SELECT 'tx_history' AS table_name, 'CUSTOMER_ID' AS column_name, 'bigint' AS data_type, count(CUSTOMER_ID)::BIGINT AS non_null_count, count(*)::BIGINT AS row_count FROM tx_history
+UNION ALL SELECT 'tx_history' AS table_name, 'TERMINAL_ID' AS column_name, 'bigint' AS data_type, count(TERMINAL_ID)::BIGINT AS non_null_count, count(*)::BIGINT AS row_count FROM tx_history
+UNION ALL SELECT 'tx_history' AS table_name, 'TX_AMOUNT' AS column_name, 'double' AS data_type, count(TX_AMOUNT)::BIGINT AS non_null_count, count(*)::BIGINT AS row_count FROM tx_history
+UNION ALL SELECT 'tx_history' AS table_name, 'TX_TIME_SECONDS' AS column_name, 'bigint' AS data_type, count(TX_TIME_SECONDS)::BIGINT AS non_null_count, count(*)::BIGINT AS row_count FROM tx_history
+UNION ALL SELECT 'tx_history' AS table_name, 'TX_TIME_DAYS' AS column_name, 'bigint' AS data_type, count(TX_TIME_DAYS)::BIGINT AS non_null_count, count(*)::BIGINT AS row_count FROM tx_history
+UNION ALL SELECT 'tx_history' AS table_name, 'TX_FRAUD' AS column_name, 'bigint' AS data_type, count(TX_FRAUD)::BIGINT AS non_null_count, count(*)::BIGINT AS row_count FROM tx_history
+UNION ALL SELECT 'tx_history' AS table_name, 'TX_FRAUD_SCENARIO' AS column_name, 'bigint' AS data_type, count(TX_FRAUD_SCENARIO)::BIGINT AS non_null_count, count(*)::BIGINT AS row_count FROM tx_history
+"""
+
+
 def orphan_references(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose customer or terminal key has no profile, and rows with a null key.
 

@@ -51,3 +51,11 @@ def test_fraud_rank_matches_linear_solve(spark):
     for k, v in ref.items():
         assert abs(got[k] - v) < 1e-9, (k, got[k], v)
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_components_match_reference_sql(spark, data_dir):
+    from cardflow.plans.network import CUSTOMER_TERMINAL_COMPONENTS_SQL
+    from tests.oracle import assert_same, duck
+
+    root = f"{data_dir}/sf0.01"
+    assert_same(network.customer_terminal_components(spark, root), duck(root, CUSTOMER_TERMINAL_COMPONENTS_SQL))
