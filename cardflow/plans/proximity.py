@@ -56,8 +56,12 @@ GROUP BY c.CUSTOMER_ID, t.TERMINAL_ID
 
 
 def linked_lists(customers: DataFrame, terminals: DataFrame, radius: float) -> DataFrame:
-    """Per distinct customer: ascending terminals within ``radius`` and their number."""
-    return neighbour_lists(customers, pairs_within(customers, terminals, radius), "CUSTOMER_ID", "TERMINAL_ID")
+    """Per distinct customer: ascending terminals within ``radius`` and their number.
+    The grid-join pairs go straight into a per-customer set; repeated pairs from
+    repeated profile rows collapse there."""
+    pairs = radius_join(customer_points(customers).distinct(), terminal_points(terminals).distinct(),
+                        CUSTOMER_XY, TERMINAL_XY, radius)
+    return neighbour_lists(customers, pairs, "CUSTOMER_ID", "TERMINAL_ID")
 
 
 def link_customers(customers: DataFrame, terminals: DataFrame, radius: float) -> DataFrame:
