@@ -6,6 +6,8 @@ folder every few rounds, so a lost executor recomputes at most a few rounds.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,34 +57,35 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 
 def random_walk_with_restart(edges: DataFrame, restart: DataFrame, alpha: float = 0.15,
-                             tol: float = 1e-12, max_iter: int = 500, check_every: int = 5) -> DataFrame:
+                             tol: float = 1e-12, checkpoint_every: int = 10) -> DataFrame:
     """Personalised PageRank by power iteration.
 
     ``edges`` holds (src, dst, w): a walk step from src moves to dst with probability
     w / (total w out of src). ``restart`` holds (node, p), summing to 1. Iterates
-    s <- alpha * p + (1 - alpha) * P^T s until the L1 change falls below ``tol``.
-    Each step is a join of the edge table with the score vector and a grouped sum.
-    Nodes without out-edges keep their mass out of the walk (none exist in a graph
-    built from transactions, where every node has an edge).
+    s <- alpha * p + (1 - alpha) * P^T s. The map is a contraction with factor
+    1 - alpha in L1, so after k steps from s = p the error is at most
+    2 (1 - alpha)^k; the number of steps is chosen from ``tol`` up front and no
+    convergence test has to run. Each step is a join of the edge table with the score
+    vector and a grouped sum; a reliable checkpoint every ``checkpoint_every`` steps
+    keeps the plan short. Every node of a graph built from transactions has an edge,
+    so no mass leaves the walk.
     """
+    steps = max(1, math.ceil(math.log(tol / 2.0) / math.log(1.0 - alpha)))
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out = edges.groupBy("src").agg(F.sum("w").alias("_wout"))
-    trans = checkpointed(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("_wout")).alias("q")))
+    # Both fixed tables are hash-partitioned on the node they join on and checkpointed
+    # with that partitioning, so a step shuffles only the scores it sums.
+    trans = checkpointed(edges.join(out, "src").select(
+        "src", "dst", (F.col("w") / F.col("_wout")).alias("q")).repartition(parts, "src"))
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     base = checkpointed(nodes.join(restart, "node", "left").select(
-        "node", F.coalesce(F.col("p"), F.lit(0.0)).alias("p")))
+        "node", F.coalesce(F.col("p"), F.lit(0.0)).alias("p")).repartition(parts, "node"))
     s = base.select("node", F.col("p").alias("s"))
-    for i in range(1, max_iter + 1):
+    for i in range(1, steps + 1):
         flow = trans.join(s.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("s") * F.col("q")).alias("_in"))
-        new = base.join(flow, "node", "left").select(
+        s = base.join(flow, "node", "left").select(
             "node", (F.lit(alpha) * F.col("p") + F.lit(1 - alpha) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("s"))
-        if i % check_every == 0:
-            new = checkpointed(new)
-            diff = new.join(s.withColumnRenamed("s", "_old"), "node").agg(
-                F.sum(F.abs(F.col("s") - F.col("_old")))).first()[0]
-            s = new
-            if diff is not None and diff < tol:
-                break
-        else:
-            s = new
+        if i % checkpoint_every == 0 and i < steps:
+            s = checkpointed(s)
     return s

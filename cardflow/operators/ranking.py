@@ -54,6 +54,20 @@ def ranked_in_buckets(df: DataFrame, order: Sequence[Column | str], bucket: Colu
     return out.drop("_bucket", "_local", "_offset", "_group_rows")
 
 
+def buckets_from_bounds(key: Column, bounds) -> Column:
+    """The number of boundaries at or below ``key``: a bucket monotone in the key."""
+    bounds = sorted(set(float(b) for b in (bounds or []) if b is not None))
+    if not bounds:
+        return F.lit(0)
+    arr = F.array(*[F.lit(v) for v in bounds])
+    k = key.cast("double")
+    return F.size(F.filter(arr, lambda v: v <= k))
+
+
+def quantile_probs(buckets: int) -> list[float]:
+    return [i / buckets for i in range(1, buckets)]
+
+
 def quantile_buckets(df: DataFrame, key: Column, buckets: int,
                      relative_error: float = 0.001) -> Column:
     """A bucket column from approximate quantiles of a numeric ``key``.
@@ -61,30 +75,30 @@ def quantile_buckets(df: DataFrame, key: Column, buckets: int,
     Only ``buckets - 1`` boundary values reach the driver. Buckets are monotone in the
     key, and of roughly equal size unless a single key value is itself very frequent.
     """
-    probs = [i / buckets for i in range(1, buckets)]
+    probs = quantile_probs(buckets)
     if not probs:
         return F.lit(0)
     bounds = df.select(key.cast("double").alias("_k")).approxQuantile("_k", probs, relative_error)
-    bounds = sorted(set(b for b in bounds if b is not None))
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(v)) for v in bounds])
-    k = key.cast("double")
-    return F.size(F.filter(arr, lambda v: v <= k))
+    return buckets_from_bounds(key, bounds)
+
+
+def default_buckets(spark) -> int:
+    return max(1, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def gap_free_ids(df: DataFrame, order: Sequence[str], start: Column | int, id_col: str,
-                 bucket_key: Column, buckets: int | None = None) -> DataFrame:
+                 bucket_key: Column, buckets: int | None = None, bounds=None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ascending ``order`` with no gaps.
 
     ``bucket_key`` is a numeric column monotone in the first order column (for a
     timestamp, its microseconds since the epoch). Buckets come from its approximate
-    quantiles; each is ranked in its own task.
+    quantiles (``bounds`` when the caller computed them already); each bucket is
+    ranked in its own task.
     """
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = max(1, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    bucket = quantile_buckets(df, bucket_key, buckets)
+    if bounds is None:
+        bucket = quantile_buckets(df, bucket_key, buckets or default_buckets(df.sparkSession))
+    else:
+        bucket = buckets_from_bounds(bucket_key, bounds)
     start_c = start if isinstance(start, Column) else F.lit(int(start))
     ranked = ranked_in_buckets(df, [F.col(c).asc_nulls_first() for c in order], bucket)
     return ranked.withColumn(id_col, (start_c + F.col("_rank") - 1).cast("long")).drop("_rank")
