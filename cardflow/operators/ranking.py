@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,18 +32,18 @@ def _bucket_offsets(bucketed: DataFrame, groups: list[str], bucket: str) -> Data
     )
 
 
-def ranked_in_buckets(df: DataFrame, order: Sequence[Column | str], bucket: Column,
+def ranked_in_buckets(df: DataFrame, order: Sequence[Column | str], bucket: Column | None,
                       groups: Sequence[str] = (), rank: str = "_rank",
                       group_rows: str | None = None) -> DataFrame:
     """Add a 1-based ``rank`` in ``order`` within each group (over the whole table when
     no group is given), without a single-task window.
 
     ``bucket`` must be monotone in ``order``: a row in a lower bucket always sorts first.
-    Rows of equal order may tie across nothing but their own bucket, so ranks are
+    With ``bucket=None`` the input already carries a ``_bucket`` column. Ranks are
     gap-free and depend only on ``order``, never on the partitioning.
     """
     groups = list(groups)
-    b = df.withColumn("_bucket", bucket)
+    b = df if bucket is None else df.withColumn("_bucket", bucket)
     offsets = _bucket_offsets(b, groups, "_bucket")
     w = Window.partitionBy(*groups, "_bucket").orderBy(*order)
     ranked = b.withColumn("_local", F.row_number().over(w))
@@ -54,32 +55,30 @@ def ranked_in_buckets(df: DataFrame, order: Sequence[Column | str], bucket: Colu
     return out.drop("_bucket", "_local", "_offset", "_group_rows")
 
 
-def buckets_from_bounds(key: Column, bounds) -> Column:
-    """The number of boundaries at or below ``key``: a bucket monotone in the key."""
+def bucketed(df: DataFrame, key: Column, bounds, out: str = "_bucket") -> DataFrame:
+    """Add ``out``: the number of boundaries at or below ``key`` (null keys first), a
+    bucket monotone in the key. Spark ML's Bucketizer finds it by binary search, so
+    thousands of boundaries cost a few comparisons per row."""
     bounds = sorted(set(float(b) for b in (bounds or []) if b is not None))
     if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(v) for v in bounds])
-    k = key.cast("double")
-    return F.size(F.filter(arr, lambda v: v <= k))
+        return df.withColumn(out, F.lit(0))
+    splits = [float("-inf")] + bounds + [float("inf")]
+    keyed = df.withColumn("_bkey", F.coalesce(key.cast("double"), F.lit(float("-inf"))))
+    result = Bucketizer(splits=splits, inputCol="_bkey", outputCol="_bpos", handleInvalid="keep").transform(keyed)
+    return result.withColumn(out, F.col("_bpos").cast("int")).drop("_bkey", "_bpos")
 
 
 def quantile_probs(buckets: int) -> list[float]:
     return [i / buckets for i in range(1, buckets)]
 
 
-def quantile_buckets(df: DataFrame, key: Column, buckets: int,
-                     relative_error: float = 0.001) -> Column:
-    """A bucket column from approximate quantiles of a numeric ``key``.
-
-    Only ``buckets - 1`` boundary values reach the driver. Buckets are monotone in the
-    key, and of roughly equal size unless a single key value is itself very frequent.
-    """
+def quantile_bounds(df: DataFrame, key: Column, buckets: int, relative_error: float = 0.001) -> list[float]:
+    """``buckets - 1`` approximate quantiles of a numeric ``key``; only these boundary
+    values reach the driver."""
     probs = quantile_probs(buckets)
     if not probs:
-        return F.lit(0)
-    bounds = df.select(key.cast("double").alias("_k")).approxQuantile("_k", probs, relative_error)
-    return buckets_from_bounds(key, bounds)
+        return []
+    return df.select(key.cast("double").alias("_k")).approxQuantile("_k", probs, relative_error)
 
 
 def default_buckets(spark) -> int:
@@ -96,11 +95,9 @@ def gap_free_ids(df: DataFrame, order: Sequence[str], start: Column | int, id_co
     ranked in its own task.
     """
     if bounds is None:
-        bucket = quantile_buckets(df, bucket_key, buckets or default_buckets(df.sparkSession))
-    else:
-        bucket = buckets_from_bounds(bucket_key, bounds)
+        bounds = quantile_bounds(df, bucket_key, buckets or default_buckets(df.sparkSession))
     start_c = start if isinstance(start, Column) else F.lit(int(start))
-    ranked = ranked_in_buckets(df, [F.col(c).asc_nulls_first() for c in order], bucket)
+    ranked = ranked_in_buckets(bucketed(df, bucket_key, bounds), [F.col(c).asc_nulls_first() for c in order], None)
     return ranked.withColumn(id_col, (start_c + F.col("_rank") - 1).cast("long")).drop("_rank")
 
 
@@ -123,7 +120,7 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column
 
 
 def exact_share_pick(pool: DataFrame, group: Sequence[str], u: Column, tiebreak: str,
-                     divisor: int = 3, buckets: int = 64) -> DataFrame:
+                     divisor: int = 3, buckets: int = 1024) -> DataFrame:
     """Per group, keep exactly ``floor(group size / divisor)`` rows: those with the
     smallest ``u``, ties by ``tiebreak``. ``u`` must lie in (0, 1) and be spread evenly
     (a keyed hash is), which makes ``floor(u * buckets)`` a balanced monotone bucket.
