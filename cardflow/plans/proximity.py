@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from cardflow import schemas
 from cardflow.functions.columns import planar_distance
-from cardflow.functions.keyed_random import keyed_uniform
 from cardflow.operators.aggregates import first_per_key, neighbour_lists
 from cardflow.operators.joins import calendar_expand, radius_join
 from cardflow.operators.nearest import nearest_neighbour
+from cardflow.operators.sampling import pick_element
 from cardflow.session import fresh_dir
 from cardflow.sources.tables import read_table, table_path
 
@@ -102,10 +102,8 @@ FROM ids LEFT JOIN l USING (CUSTOMER_ID)
 def pick_from_lists(lists: DataFrame, seed: int = 0, tag: str = "terminal_pick") -> DataFrame:
     """One terminal per customer, uniform over its list by a keyed draw; customers with
     an empty list give no row."""
-    u = keyed_uniform(seed, tag, "CUSTOMER_ID")
-    idx = (F.floor(u * F.col("nb_terminals")) + F.lit(1)).cast("int")
-    return lists.filter(F.col("nb_terminals") > 0).select(
-        "CUSTOMER_ID", F.try_element_at("available_terminals", idx).alias("TERMINAL_ID"))
+    return pick_element(lists, ["CUSTOMER_ID"], "available_terminals", seed, "TERMINAL_ID", tag).select(
+        "CUSTOMER_ID", "TERMINAL_ID")
 
 
 def pick_terminal(spark: SparkSession, root: str, radius: float = 10.0) -> DataFrame:

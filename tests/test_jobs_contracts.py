@@ -1,0 +1,50 @@
+"""Job contracts: reruns replace instead of adding rows, tables are stored where
+promised, and broadcast side tables are size-checked."""
+
+import os
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from cardflow import schemas
+from cardflow.operators.extension import map_with_lookup
+from cardflow.plans import labelling, proximity
+
+
+def bag(df):
+    return Counter(repr(tuple(r)) for r in df.collect())
+
+
+def test_ingest_rerun_gives_same_rows_and_ids(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    first = bag(labelling.ingest_tx_batch(spark, root, scratch))
+    quarantined = spark.read.parquet(f"{scratch}/tx_quarantine.parquet").count()
+    second = bag(labelling.ingest_tx_batch(spark, root, scratch))
+    assert first == second
+    assert spark.read.parquet(f"{scratch}/tx_quarantine.parquet").count() == quarantined
+    stored = spark.read.schema(schemas.STORED_TRANSACTIONS).parquet(f"{scratch}/tx_history.parquet")
+    assert stored.count() == sum(first.values())
+    reasons = {r.reason for r in spark.read.parquet(f"{scratch}/tx_quarantine.parquet").select("reason").distinct().collect()}
+    assert reasons <= {"null_amount", "nan_amount", "negative_amount", "null_terminal", "unknown_customer",
+                       "outside_batch"}
+    assert len(reasons) >= 3
+
+
+def test_link_terminals_stores_the_linked_table(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    lists = proximity.link_terminals(spark, root, out_root=scratch)
+    assert os.path.isdir(f"{scratch}/customer_profiles_linked.parquet")
+    stored = spark.read.parquet(f"{scratch}/customer_profiles_linked.parquet")
+    assert stored.columns == [f.name for f in schemas.LINKED_CUSTOMERS.fields]
+    assert stored.count() == lists.count() == stored.select("CUSTOMER_ID").distinct().count()
+    assert stored.filter(F.size("available_terminals") != F.col("nb_terminals")).count() == 0
+
+
+def test_lookup_side_table_is_size_checked(spark):
+    df = spark.range(3).select(F.col("id").cast("double").alias("x"))
+    side = spark.range(10).select(F.col("id").cast("double").alias("v"))
+    with pytest.raises(ValueError):
+        map_with_lookup(df, side, lambda b, s: b["x"], ["x"], "double", max_rows=5)
+    col = map_with_lookup(df, side, lambda b, s: b["x"] + float(s["v"].sum()), ["x"], "double", max_rows=50)
+    assert sorted(r[0] for r in df.select(col).collect()) == [45.0, 46.0, 47.0]

@@ -113,3 +113,25 @@ def test_top_n_per_group_and_gap_free_ids(spark):
     got = sorted((r.id, r.v, r.g) for r in ids.collect())
     assert [i for i, _, _ in got] == list(range(100, 130))
     assert [(v, g) for _, v, g in got] == sorted((v, g) for g in range(3) for v in range(10))
+
+
+def test_sampling_operators(spark):
+    from cardflow.operators.sampling import chronological_ids, pick_element, poisson_expand, seeded_columns
+
+    df = spark.range(2000).withColumnRenamed("id", "k")
+    drawn = seeded_columns(df, ["k"], {"x": ("uniform", 0, 100), "z": ("normal", 10.0, 2.0)}, seed=3)
+    s = drawn.agg(F.min("x"), F.max("x"), F.avg("z"), F.stddev("z")).first()
+    assert 0 <= s[0] and s[1] <= 100 and abs(s[2] - 10) < 0.2 and abs(s[3] - 2) < 0.2
+    assert drawn.exceptAll(seeded_columns(df.repartition(7), ["k"], {"x": ("uniform", 0, 100),
+                                                                     "z": ("normal", 10.0, 2.0)}, 3)).count() == 0
+    copies = poisson_expand(df, ["k"], 2.0, seed=1)
+    per = copies.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.max("copy").alias("m"))
+    assert per.filter("m + 1 <> n").count() == 0
+    assert abs(copies.count() / 2000 - 2.0) < 5 * (2.0 / 2000) ** 0.5
+    arrays = spark.createDataFrame([(1, [5, 6, 7]), (2, []), (3, None), (4, [9])], "k long, a array<bigint>")
+    picked = {r.k: r.t for r in pick_element(arrays, ["k"], "a", 0, "t").collect()}
+    assert set(picked) == {1, 4} and picked[1] in (5, 6, 7) and picked[4] == 9
+    ts = spark.createDataFrame([("2022-01-02 00:00:00", 1), ("2022-01-01 00:00:00", 2), ("2022-01-01 00:00:00", 1)],
+                               "t string, c long").withColumn("t", F.col("t").cast("timestamp_ntz"))
+    ids = chronological_ids(ts, "t", ["c"], start=10).orderBy("TRANSACTION_ID").collect()
+    assert [(r.TRANSACTION_ID, r.c) for r in ids] == [(10, 1), (11, 2), (12, 1)]
