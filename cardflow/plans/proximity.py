@@ -76,12 +76,12 @@ def link_terminals(spark: SparkSession, root: str, radius: float = 10.0,
                    out_root: str | None = None) -> DataFrame:
     """Link each customer to the terminals strictly within ``radius`` and store the
     linked customer table in ``out_root`` (a new folder under the work root by
-    default); returns the stored lists."""
+    default; an existing table there is refused); returns the stored lists."""
     out_root = out_root or fresh_dir(spark, "linked")
     linked = link_customers(read_table(spark, root, "customer_profiles"),
                             read_table(spark, root, "terminal_profiles"), radius)
     path = table_path(out_root, "customer_profiles_linked")
-    linked.write.mode("overwrite").parquet(path)
+    linked.write.mode("errorifexists").parquet(path)
     return spark.read.schema(schemas.LINKED_CUSTOMERS).parquet(path).select(
         "CUSTOMER_ID", "available_terminals", "nb_terminals")
 

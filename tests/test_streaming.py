@@ -77,3 +77,24 @@ def test_restart_neither_loses_nor_repeats(spark, scratch, name):
     once = sorted(repr(tuple(r)) for r in run(f"{scratch}/once").collect())
     assert got == once
     assert len(got) > 0
+
+
+def test_watermark_drops_rows_older_than_the_watermark(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    day = dt.datetime(2022, 5, 2)
+
+    def row(h, m, term, amount):
+        ts = day.replace(hour=h, minute=m)
+        secs = int((ts - dt.datetime(2022, 5, 1)).total_seconds())
+        return (ts, 1, term, amount, secs, 1, ts + dt.timedelta(minutes=1))
+
+    # made-up arrivals: the second file brings one row behind the watermark (12:30 - 1 h)
+    # and one row still inside it
+    _land(spark, landing, [row(10, 0, 7, 5.0), row(12, 30, 7, 2.5)], 0)
+    out = f"{scratch}/out"
+    sq.watermarked_counts_stream(transaction_stream(spark, f"{landing}/*", max_files=1), out)
+    _land(spark, landing, [row(10, 15, 7, 1.0), row(11, 45, 7, float("nan"))], 1)
+    got = sq.watermarked_counts_stream(transaction_stream(spark, f"{landing}/*", max_files=1), out)
+    counts = {r.window_start.hour: (r.tx_count, r.amount_cents) for r in got.collect()}
+    assert counts == {10: (1, 500), 11: (1, 0), 12: (1, 250)}
