@@ -1,11 +1,13 @@
 """Exact nearest neighbour on the plane without comparing every pair.
 
 Right-side points are put in grid cells sized so that a cell holds a few points on
-average. Each left point searches its own cell, then ring after ring of cells around
-it. After ring k the search square reaches at least k cells in every direction, so a
-best distance strictly below k * cell cannot be beaten by any unsearched point and
-the point is done. Only unresolved points go on to the next ring, and each round is
-an equi-join on the cell.
+average. Each left point searches its own cell, then bands of rings around it whose
+width doubles each round (ring 1, rings 2-3, rings 4-7, ...). Once rings up to k are
+searched, the search square reaches at least k cells in every direction, so a best
+distance strictly below k * cell cannot be beaten by any unsearched point and the
+point is done. Only unresolved points go on to the next band, each round is an
+equi-join on the cell, and a point far from every other needs only a logarithmic
+number of rounds.
 """
 
 from __future__ import annotations
@@ -19,12 +21,6 @@ from cardflow.functions.columns import planar_distance
 from cardflow.session import checkpointed
 
 
-def _ring(k: int) -> list[tuple[int, int]]:
-    if k == 0:
-        return [(0, 0)]
-    return [(dx, dy) for dx in range(-k, k + 1) for dy in range(-k, k + 1) if max(abs(dx), abs(dy)) == k]
-
-
 def nearest_neighbour(left: DataFrame, right: DataFrame, left_key: str, left_xy: tuple[str, str],
                       right_key: str, right_xy: tuple[str, str], per_cell: float = 4.0,
                       distance: str = "distance") -> DataFrame:
@@ -62,12 +58,16 @@ def nearest_neighbour(left: DataFrame, right: DataFrame, left_key: str, left_xy:
         return left.sparkSession.createDataFrame([], f"{left_key} bigint, {right_key} bigint, {distance} double")
 
     done_parts = []
-    k = 0
+    lo, hi = 0, 0
     while True:
-        offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _ring(k)])
-        probes = state.select("_lk", "_lx", "_ly", "_cx", "_cy", F.explode(offsets).alias("_o")).select(
-            "_lk", "_lx", "_ly", (F.col("_cx") + F.col("_o.dx")).alias("_gx"),
-            (F.col("_cy") + F.col("_o.dy")).alias("_gy"))
+        probes = (
+            state.select("_lk", "_lx", "_ly", "_cx", "_cy",
+                         F.explode(F.sequence(F.lit(-hi), F.lit(hi))).alias("_dx"))
+            .select("*", F.explode(F.sequence(F.lit(-hi), F.lit(hi))).alias("_dy"))
+            .filter(F.greatest(F.abs("_dx"), F.abs("_dy")) >= lo)
+            .select("_lk", "_lx", "_ly", (F.col("_cx") + F.col("_dx")).alias("_gx"),
+                    (F.col("_cy") + F.col("_dy")).alias("_gy"))
+        )
         found = probes.join(rcells, ["_gx", "_gy"]).groupBy("_lk").agg(
             F.min(F.struct(planar_distance("_lx", "_ly", "_rx", "_ry").alias("d"), F.col("_rk").alias("k")))
             .alias("_new"))
@@ -77,14 +77,14 @@ def nearest_neighbour(left: DataFrame, right: DataFrame, left_key: str, left_xy:
             .when(F.col("_new").isNull(), F.col("_best"))
             .otherwise(F.least(F.col("_best"), F.col("_new"))),
         ).drop("_new")
-        final = k >= reach
-        done = F.lit(True) if final else (F.col("_best.d") < F.lit(k * cell)) & F.lit(k > 0)
+        final = hi >= reach
+        done = F.lit(True) if final else (F.col("_best.d") < F.lit(hi * cell)) & F.lit(hi > 0)
         merged = checkpointed(merged.withColumn("_done", F.coalesce(done, F.lit(False))))
         done_parts.append(merged.filter("_done").drop("_done"))
         state = merged.filter(~F.col("_done")).drop("_done")
         if final or state.isEmpty():
             break
-        k += 1
+        lo, hi = hi + 1, min(2 * hi + 1, int(reach))
 
     result = done_parts[0]
     for part in done_parts[1:]:

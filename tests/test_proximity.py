@@ -53,3 +53,24 @@ def test_nearest_ties_and_far_points(spark):
     got = nearest_neighbour(customers, terminals, "CUSTOMER_ID", proximity.CUSTOMER_XY,
                             "TERMINAL_ID", proximity.TERMINAL_XY).orderBy("CUSTOMER_ID").collect()
     assert [(r.CUSTOMER_ID, r.TERMINAL_ID) for r in got] == [(1, 4), (2, 9), (3, 5)]
+
+
+def test_nearest_equals_brute_force_on_clustered_points(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    # terminals crowd one corner; customers spread over the plane, some far away,
+    # with repeated locations so that exact ties occur
+    t = np.round(rng.uniform(0, 10, size=(60, 2)), 1)
+    t[10] = t[11]
+    c = np.round(rng.uniform(0, 100, size=(40, 2)), 1)
+    terms = spark.createDataFrame([(int(i), float(x), float(y)) for i, (x, y) in enumerate(t)],
+                                  "TERMINAL_ID long, x_terminal_id double, y_terminal_id double")
+    custs = spark.createDataFrame([(int(i), float(x), float(y)) for i, (x, y) in enumerate(c)],
+                                  "CUSTOMER_ID long, x_customer_id double, y_customer_id double")
+    got = {r.CUSTOMER_ID: (r.TERMINAL_ID, r.distance) for r in nearest_neighbour(
+        custs, terms, "CUSTOMER_ID", proximity.CUSTOMER_XY, "TERMINAL_ID", proximity.TERMINAL_XY).collect()}
+    for i, (x, y) in enumerate(c):
+        d = np.sqrt((x - t[:, 0]) ** 2 + (y - t[:, 1]) ** 2)
+        best = min(range(len(t)), key=lambda j: (d[j], j))
+        assert got[i][0] == best and abs(got[i][1] - d[best]) < 1e-12
