@@ -1,4 +1,4 @@
-"""Job contracts: reruns replace instead of adding rows, tables are stored where
+"""Job guarantees: reruns replace instead of adding rows, tables are stored where
 promised, and broadcast side tables are size-checked."""
 
 import os
