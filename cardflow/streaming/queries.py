@@ -236,31 +236,58 @@ def sessions_of(deliveries: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def customer_sessions_stream(stream: DataFrame, out: str, gap_minutes: int = 30) -> DataFrame:
-    """Session windows per customer over deliveries. A new delivery can merge two
-    sessions, so each micro-batch recomputes the sessions of the customers it touched
-    from their stored deliveries and logs them under its batch id; the final table
-    takes each customer's sessions from the latest micro-batch that touched it."""
+    """Session windows per customer over deliveries, kept as a log of each touched
+    customer's session list.
+
+    A new delivery at time t can only change sessions that end at or after t (a
+    session ends ``gap_minutes`` after its last row). So for each customer a
+    micro-batch touches, sessions ending before its earliest new row are carried over
+    from the log, and sessions from the first one ending at or after that row are
+    recomputed from the stored deliveries from that session's start on. The read is
+    pruned to those dates, so old activity is never re-read. The final table takes
+    each customer's list from the latest micro-batch that touched it.
+    """
     spark = stream.sparkSession
     store = f"{out}/deliveries"
     path = f"{out}/sessions"
     schema = ("CUSTOMER_ID bigint, session_start timestamp_ntz, session_end timestamp_ntz, tx_count bigint, "
               "batch_id bigint")
+    cols = ["CUSTOMER_ID", "session_start", "session_end", "tx_count"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = new_deliveries(batch, store, batch_id).persist()
         _store(fresh, store, batch_id)
-        touched = fresh.select("CUSTOMER_ID").distinct()
-        mine = read_deliveries(spark, store).join(touched, "CUSTOMER_ID", "left_semi")
-        write_batch(sessions_of(mine, gap_minutes), path, batch_id)
+        earliest = fresh.groupBy("CUSTOMER_ID").agg(F.min("TX_DATETIME").alias("_tmin"))
+        log = read_batches(spark, path, schema)
+        if log is not None:
+            current = latest_per_key(log.filter(F.col("batch_id") != batch_id), ["CUSTOMER_ID"]).drop("batch_id")
+            mine = current.join(earliest, "CUSTOMER_ID")
+            keep = mine.filter(F.col("session_end") < F.col("_tmin")).select(*cols)
+            first_open = mine.filter(F.col("session_end") >= F.col("_tmin")).groupBy("CUSTOMER_ID").agg(
+                F.min("session_start").alias("_open"))
+            lower = earliest.join(first_open, "CUSTOMER_ID", "left").select(
+                "CUSTOMER_ID", F.least("_tmin", F.coalesce("_open", "_tmin")).alias("_from"))
+        else:
+            keep = None
+            lower = earliest.select("CUSTOMER_ID", F.col("_tmin").alias("_from"))
+        lower = lower.persist()
+        since = lower.agg(F.min("_from")).first()[0]
+        if since is not None:
+            stored = read_batches(spark, store, DELIVERY_SCHEMA + ", batch_id bigint, tx_date date").filter(
+                F.col("tx_date") >= F.lit(since.date()))
+            recent = stored.join(lower, "CUSTOMER_ID").filter(F.col("TX_DATETIME") >= F.col("_from"))
+            sessions = sessions_of(recent.select(*INCOMING_COLS), gap_minutes)
+            if keep is not None:
+                sessions = sessions.unionByName(keep)
+            write_batch(sessions, path, batch_id)
+        lower.unpersist()
         fresh.unpersist()
 
     batch_sink(stream, f"{out}/_checkpoint", handle)
     log = read_batches(spark, path, schema)
     if log is None:
         return spark.createDataFrame([], schema).drop("batch_id")
-    last = log.groupBy("CUSTOMER_ID").agg(F.max("batch_id").alias("_last"))
-    return log.join(last, "CUSTOMER_ID").filter(F.col("batch_id") == F.col("_last")).select(
-        "CUSTOMER_ID", "session_start", "session_end", "tx_count")
+    return latest_per_key(log, ["CUSTOMER_ID"]).select(*cols)
 
 
 def stream_customer_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -98,3 +98,32 @@ def test_watermark_drops_rows_older_than_the_watermark(spark, scratch):
     got = sq.watermarked_counts_stream(transaction_stream(spark, f"{landing}/*", max_files=1), out)
     counts = {r.window_start.hour: (r.tx_count, r.amount_cents) for r in got.collect()}
     assert counts == {10: (1, 500), 11: (1, 0), 12: (1, 250)}
+
+
+def test_sessions_merge_across_micro_batches(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    base = dt.datetime(2022, 5, 3, 8, 0, 0)
+
+    def row(minutes, customer, ingest_minutes):
+        ts = base + dt.timedelta(minutes=minutes)
+        secs = int((ts - dt.datetime(2022, 5, 1)).total_seconds())
+        return (ts, customer, 4, 10.0, secs, secs // 86400, base + dt.timedelta(minutes=ingest_minutes))
+
+    # made-up arrivals: the third file fills a 50-minute gap (bridging two sessions),
+    # adds a row exactly 30 minutes after a session's last row (a new session) and a
+    # late row arriving long after it was made
+    files = [
+        [row(0, 1, 1), row(20, 1, 21), row(100, 1, 101), row(0, 2, 1)],
+        [row(115, 1, 116), row(200, 1, 201), row(20, 2, 21)],
+        [row(45, 1, 300), row(230, 1, 301), row(-30, 2, 302), row(20, 2, 303)],
+    ]
+    for n, rows in enumerate(files):
+        _land(spark, landing, rows, n)
+    got = sq.customer_sessions_stream(transaction_stream(spark, f"{landing}/*", max_files=1), f"{scratch}/out")
+    everything = spark.createDataFrame([r for f in files for r in f], schemas.INCOMING).dropDuplicates(
+        schemas.RAW_TX_COLUMNS)
+    expected = sq.sessions_of(everything)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+    # customer 1: rows at 0, 20, 45 | 100, 115 | 200 | 230 minutes (a gap of exactly 30 splits)
+    assert got.filter("CUSTOMER_ID = 1").count() == 4
