@@ -108,15 +108,17 @@ def epoch_micros(ts: str | Column) -> Column:
 
 
 def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
-                    n: int, rank: str = "rank") -> DataFrame:
+                    n: int, rank: str = "rank", dense: bool = False) -> DataFrame:
     """The first ``n`` rows of each group in ``order``.
 
     With a literal ``n`` Spark plans a partial group limit before the shuffle, so each
     map task forwards at most ``n`` rows per group and a huge group never lands whole
-    in one task.
+    in one task. With ``dense``, rows equal in ``order`` share a rank, so repeated rows
+    can be dropped after the limit instead of before it.
     """
     w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(rank, F.row_number().over(w).cast("long")).filter(F.col(rank) <= n)
+    fn = F.dense_rank() if dense else F.row_number()
+    return df.withColumn(rank, fn.over(w).cast("long")).filter(F.col(rank) <= n)
 
 
 def exact_share_pick(pool: DataFrame, group: Sequence[str], u: Column, tiebreak: str,

@@ -31,13 +31,14 @@ def test_no_python_in_the_hot_path(spark, sf0001, query):
                                    labelling.daily_compromise_draws])
 def test_ranking_windows_are_partitioned(spark, sf0001, query):
     plan = _plan(query(spark, sf0001))
-    ranks = [line for line in plan.splitlines() if "row_number() windowspecdefinition(" in line]
+    ranks = [line for line in plan.splitlines()
+             if re.search(r"(row_number|dense_rank)\([^)]*\) windowspecdefinition\(", line)]
     assert ranks
     for line in ranks:
         # the first item of the window spec is a partition key, not an ordering: a
         # ranking over rows never runs in one task; only the small per-bucket size
         # tables are summed without a partition
-        first = re.search(r"row_number\(\) windowspecdefinition\(([^,]+),", line).group(1)
+        first = re.search(r"(?:row_number|dense_rank)\([^)]*\) windowspecdefinition\(([^,]+),", line).group(1)
         assert "ASC" not in first and "DESC" not in first, line
 
 
