@@ -103,3 +103,24 @@ SELECT h.*, coalesce(n1, 0)::BIGINT AS rows_1d, s1 / n1 AS mean_amount_1d, h.TX_
        coalesce(n30, 0)::BIGINT AS rows_30d, s30 / n30 AS mean_amount_30d, h.TX_AMOUNT / (s30 / n30) AS amount_ratio_30d
 FROM tx_history h JOIN w ON h.CUSTOMER_ID = w.CUSTOMER_ID AND CAST(h.TX_DATETIME AS DATE) = w.dd
 """
+
+
+def customer_spend_anomalies(spark: SparkSession, root: str, factor: float = 3.0, span: int = 30) -> DataFrame:
+    """History rows whose amount exceeds ``factor`` times the customer's mean over the
+    previous ``span`` days: an unlabelled screen for the customer rule, whose picks are
+    five times their original amount."""
+    base = customer_baseline_of(read_table(spark, root, "tx_history"), spans=(span,))
+    return base.filter(F.col(f"amount_ratio_{span}d") > F.lit(factor))
+
+
+CUSTOMER_SPEND_ANOMALIES_SQL = """
+WITH d AS (SELECT CUSTOMER_ID, CAST(TX_DATETIME AS DATE) AS dd, count(*) AS n, sum(TX_AMOUNT) AS s
+           FROM tx_history GROUP BY 1, 2),
+w AS (SELECT CUSTOMER_ID, dd,
+        sum(n) OVER (PARTITION BY CUSTOMER_ID ORDER BY dd RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) AS n30,
+        sum(s) OVER (PARTITION BY CUSTOMER_ID ORDER BY dd RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) AS s30
+      FROM d),
+b AS (SELECT h.*, coalesce(n30, 0)::BIGINT AS rows_30d, s30 / n30 AS mean_amount_30d, h.TX_AMOUNT / (s30 / n30) AS amount_ratio_30d
+      FROM tx_history h JOIN w ON h.CUSTOMER_ID = w.CUSTOMER_ID AND CAST(h.TX_DATETIME AS DATE) = w.dd)
+SELECT * FROM b WHERE amount_ratio_30d > 3
+"""

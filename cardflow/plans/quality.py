@@ -407,3 +407,59 @@ SELECT ids.TERMINAL_ID,
        loc.x_terminal_id IS NULL AS imputed
 FROM ids LEFT JOIN loc USING (TERMINAL_ID)
 """
+
+
+def batch_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch date, the load log set against the stored rows.
+
+    One row per date that has load attempts or stored rows: attempts and successes from
+    the log, stored rows, distinct rows and the extra copies among them, and a status:
+    ``pending`` (no successful load), ``double_load`` (more than one success or exact
+    repeats in the batch), ``unlogged`` (rows without any logged load), ``empty`` (a
+    logged success without rows) or ``ok``. Both sides are reduced to one row per date
+    before the full outer join.
+    """
+    runs = read_table(spark, root, "load_runs").groupBy(F.col("logical_date").alias("batch_start")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count(F.when(F.col("state") == "success", 1)).alias("successes"),
+    )
+    hist = read_table(spark, root, "tx_history")
+    per_row = hist.groupBy(*hist.columns).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "batch_start", F.to_date(F.timestamp_add("SECOND", -F.col("TX_TIME_SECONDS"), F.col("TX_DATETIME"))))
+    stored = per_row.groupBy("batch_start").agg(
+        F.sum("_n").cast("long").alias("stored_rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    joined = runs.join(stored, "batch_start", "full_outer").select(
+        "batch_start",
+        F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
+        F.coalesce("successes", F.lit(0)).cast("long").alias("successes"),
+        F.coalesce("stored_rows", F.lit(0)).cast("long").alias("stored_rows"),
+        F.coalesce("distinct_rows", F.lit(0)).cast("long").alias("distinct_rows"),
+    ).withColumn("extra_copies", F.col("stored_rows") - F.col("distinct_rows"))
+    status = (
+        F.when((F.col("attempts") == 0) & (F.col("stored_rows") > 0), "unlogged")
+        .when(F.col("successes") == 0, "pending")
+        .when((F.col("successes") > 1) | (F.col("extra_copies") > 0), "double_load")
+        .when(F.col("stored_rows") == 0, "empty")
+        .otherwise("ok")
+    )
+    return joined.withColumn("status", status)
+
+
+BATCH_RECONCILIATION_SQL = """
+WITH r AS (SELECT logical_date AS batch_start, count(*) AS attempts,
+                  count(*) FILTER (WHERE state = 'success') AS successes FROM load_runs GROUP BY 1),
+p AS (SELECT CAST(TX_DATETIME - TX_TIME_SECONDS * INTERVAL 1 SECOND AS DATE) AS batch_start, count(*) AS n
+      FROM tx_history GROUP BY TRANSACTION_ID, TX_DATETIME, CUSTOMER_ID, TERMINAL_ID, TX_AMOUNT, TX_TIME_SECONDS,
+                               TX_TIME_DAYS, TX_FRAUD, TX_FRAUD_SCENARIO),
+s AS (SELECT batch_start, sum(n) AS stored_rows, count(*) AS distinct_rows FROM p GROUP BY batch_start),
+j AS (SELECT coalesce(r.batch_start, s.batch_start) AS batch_start, coalesce(attempts, 0)::BIGINT AS attempts,
+             coalesce(successes, 0)::BIGINT AS successes, coalesce(stored_rows, 0)::BIGINT AS stored_rows,
+             coalesce(distinct_rows, 0)::BIGINT AS distinct_rows
+      FROM r FULL OUTER JOIN s ON r.batch_start = s.batch_start)
+SELECT *, stored_rows - distinct_rows AS extra_copies,
+       CASE WHEN attempts = 0 AND stored_rows > 0 THEN 'unlogged'
+            WHEN successes = 0 THEN 'pending'
+            WHEN successes > 1 OR stored_rows - distinct_rows > 0 THEN 'double_load'
+            WHEN stored_rows = 0 THEN 'empty' ELSE 'ok' END AS status
+FROM j
+"""
