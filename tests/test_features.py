@@ -9,6 +9,7 @@ CASES = [
     (features.terminal_risk_windows, features.TERMINAL_RISK_WINDOWS_SQL),
     (features.customer_spend_baseline, features.CUSTOMER_SPEND_BASELINE_SQL),
     (features.customer_spend_anomalies, features.CUSTOMER_SPEND_ANOMALIES_SQL),
+    (features.fraud_features, features.FRAUD_FEATURES_SQL),
 ]
 
 
