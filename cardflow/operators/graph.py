@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.session import checkpointed
+from cardflow.session import bucketed, checkpointed
 
 
 def _normalise(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -56,36 +56,71 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     return nodes.join(root, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
+def _l1_change(a: DataFrame, b: DataFrame) -> float:
+    row = a.join(b.withColumnRenamed("s", "_b"), "node", "full").agg(
+        F.sum(F.abs(F.coalesce(F.col("s"), F.lit(0.0)) - F.coalesce(F.col("_b"), F.lit(0.0))))).first()
+    return float(row[0] or 0.0)
+
+
 def random_walk_with_restart(edges: DataFrame, restart: DataFrame, alpha: float = 0.15,
-                             tol: float = 1e-12, checkpoint_every: int = 10) -> DataFrame:
+                             tol: float = 1e-12, checkpoint_every: int = 10,
+                             bipartite: bool = False) -> DataFrame:
     """Personalised PageRank by power iteration.
 
     ``edges`` holds (src, dst, w): a walk step from src moves to dst with probability
     w / (total w out of src). ``restart`` holds (node, p), summing to 1. Iterates
     s <- alpha * p + (1 - alpha) * P^T s. The map is a contraction with factor
-    1 - alpha in L1, so after k steps from s = p the error is at most
-    2 (1 - alpha)^k; the number of steps is chosen from ``tol`` up front and no
-    convergence test has to run. Each step is a join of the edge table with the score
-    vector and a grouped sum; a reliable checkpoint every ``checkpoint_every`` steps
-    keeps the plan short. Every node of a graph built from transactions has an edge,
-    so no mass leaves the walk.
+    c = 1 - alpha in L1, so from any start that sums to 1 the error after k steps is
+    at most 2 c^k; that fixes the largest number of steps from ``tol`` up front. At
+    every checkpoint one more step is taken and the run stops early once
+    c / (1 - c) times the L1 change of that step, a bound on the remaining error, is
+    below ``tol``.
+
+    With ``bipartite`` set (every edge joins the two sides of a bipartite graph and all
+    restart mass lies on one side) the walk starts from the split of mass between the
+    sides that the solution has: 1 / (2 - alpha) on the restart side and the rest one
+    step away. That removes the slowest error, the swing of mass between the sides,
+    which otherwise decays only as c^k.
+
+    Each step is a join of the bucketed transition table with the score vector and one
+    grouped sum; a reliable checkpoint every ``checkpoint_every`` steps keeps the plan
+    short. Every node of a graph built from transactions has an edge, so no mass
+    leaves the walk.
     """
     steps = max(1, math.ceil(math.log(tol / 2.0) / math.log(1.0 - alpha)))
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out = edges.groupBy("src").agg(F.sum("w").alias("_wout"))
-    # Both fixed tables are hash-partitioned on the node they join on and checkpointed
-    # with that partitioning, so a step shuffles only the scores it sums.
-    trans = checkpointed(edges.join(out, "src").select(
-        "src", "dst", (F.col("w") / F.col("_wout")).alias("q")).repartition(parts, "src"))
+    # The transition table is written once as a table bucketed on the node it joins
+    # on, so the steps never shuffle it: a step moves only the score vector and the
+    # partial sums of the flow it sends along the edges.
+    trans = bucketed(edges.join(out, "src").select(
+        "src", "dst", (F.col("w") / F.col("_wout")).alias("q")), "src", parts)
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    base = checkpointed(nodes.join(restart, "node", "left").select(
-        "node", F.coalesce(F.col("p"), F.lit(0.0)).alias("p")).repartition(parts, "node"))
-    s = base.select("node", F.col("p").alias("s"))
-    for i in range(1, steps + 1):
-        flow = trans.join(s.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("s") * F.col("q")).alias("_in"))
-        s = base.join(flow, "node", "left").select(
-            "node", (F.lit(alpha) * F.col("p") + F.lit(1 - alpha) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("s"))
-        if i % checkpoint_every == 0 and i < steps:
-            s = checkpointed(s)
-    return s
+    # Only nodes with restart mass add a restart term; it joins the flow in the same
+    # grouped sum, so a step is one join and one aggregation.
+    teleport = checkpointed(restart.filter(F.col("p") > 0).select(
+        "node", (F.lit(alpha) * F.col("p")).alias("v")))
+
+    def step(s: DataFrame, scale: float = 1 - alpha, extra: DataFrame = teleport) -> DataFrame:
+        flow = trans.join(s.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"), (F.lit(scale) * F.col("s") * F.col("q")).alias("v"))
+        return flow.unionByName(extra).groupBy("node").agg(F.sum("v").alias("s"))
+
+    if bipartite:
+        near = 1.0 / (2.0 - alpha)
+        own = restart.select("node", (F.lit(near) * F.col("p")).alias("v"))
+        s = step(own.withColumnRenamed("v", "s"), (1 - alpha), own)
+    else:
+        s = restart.select("node", F.col("p").alias("s"))
+    done = 0
+    while done < steps:
+        s = step(s)
+        done += 1
+        if done % checkpoint_every == 0 and done < steps:
+            before = checkpointed(s)
+            s = checkpointed(step(before))
+            done += 1
+            if _l1_change(s, before) * (1 - alpha) / alpha <= tol:
+                break
+    # Nodes no step reaches keep a score of zero.
+    return nodes.join(s, "node", "left").select("node", F.coalesce(F.col("s"), F.lit(0.0)).alias("s"))

@@ -67,3 +67,17 @@ def build_session(app_name: str = "cardflow", master: str | None = None) -> Spar
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def bucketed(df, key: str, buckets: int | None = None):
+    """Write ``df`` as a table bucketed on ``key`` under the work root and read it back.
+
+    Unlike a checkpoint, a bucketed table keeps its hash layout when read, so joins and
+    aggregations on ``key`` in later steps shuffle only the other side. Loops that join
+    a large fixed table against a changing one use this to move the fixed table once.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"cardflow_bucketed_{uuid.uuid4().hex}"
+    df.write.bucketBy(n, key).sortBy(key).option("path", fresh_dir(spark, name)).saveAsTable(name)
+    return spark.table(name)

@@ -59,3 +59,22 @@ def test_components_match_reference_sql(spark, data_dir):
 
     root = f"{data_dir}/sf0.01"
     assert_same(network.customer_terminal_components(spark, root), duck(root, CUSTOMER_TERMINAL_COMPONENTS_SQL))
+
+
+def test_walk_from_plain_start_matches_linear_solve(spark):
+    from pyspark.sql import functions as F
+
+    from cardflow.operators.graph import random_walk_with_restart
+
+    pairs = [(1, 1), (1, 2), (2, 2), (2, 2), (3, 3), (3, 1), (4, 4), (4, 3), (5, 4)]
+    fraud = [0, 1, 0, 0, 0, 0, 1, 0, 1]
+    w = _tx(spark, pairs, fraud).groupBy("CUSTOMER_ID", "TERMINAL_ID").agg(F.count(F.lit(1)).cast("double").alias("w"))
+    c, t = F.col("CUSTOMER_ID") * 2, F.col("TERMINAL_ID") * 2 + 1
+    edges = w.select(c.alias("src"), t.alias("dst"), "w").union(w.select(t.alias("src"), c.alias("dst"), "w"))
+    # fraud rows: one at terminal 2 (node 5), two at terminal 4 (node 9)
+    restart = spark.createDataFrame([(5, 1 / 3), (9, 2 / 3)], "node long, p double")
+    got = {r.node: r.s for r in random_walk_with_restart(edges, restart, checkpoint_every=3).collect()}
+    ref = _power_reference(pairs, fraud)
+    for (kind, ident), v in ref.items():
+        node = ident * 2 + (0 if kind == "customer" else 1)
+        assert abs(got[node] - v) < 1e-9, (kind, ident, got[node], v)
