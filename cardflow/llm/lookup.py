@@ -4,7 +4,8 @@ Documents are dealt into chunks of a few megabytes. A chunk asks about its disti
 64-bit keys once: sorted, packed and cut by key range, so that each range of keys meets
 in one group. The group adds up what all chunks said about a key and answers each chunk
 with the keys that matter to it. A key held by a third of all documents costs one entry
-per chunk, not one per occurrence, and nothing passes through the driver.
+per chunk, not one per occurrence, and nothing passes through the driver. There are never
+more packed rows than keys.
 """
 
 from __future__ import annotations
@@ -58,8 +59,9 @@ class Chunks:
     def __init__(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"):
         size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
         parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self.count = max(2 * parts, size // CHUNK_BYTES + 1)
-        self.buckets = int(max(2 * parts, size // BUCKET_BYTES + 1))
+        # Small inputs are cut finer to use all cores, but not so fine that packing loses its point.
+        self.count = max(min(2 * parts, size >> 20), size // CHUNK_BYTES) + 1
+        self.buckets = int(max(min(2 * parts, size >> 22), size // BUCKET_BYTES) + 1)
         self.rows = docs.select(
             self.of(F.col(id_col)), F.col(id_col).cast("long").alias("doc_id"),
             F.col(text_col).cast("string").alias("text"))
