@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.llm.lookup import Answers, Chunks, answer, pack, pack_sorted, request, table, unpack, unpack_sorted
+from cardflow.llm.lookup import Answers, Chunks, answer, pack, pack_sorted, range_cuts, request, table, unpack, unpack_sorted
 from cardflow.llm.ngram_trie import ABSENT, TrieLevel, log10_of, quantise
 from cardflow.llm.words import FOLD_CASE, mix, text_slices, word_hashes
 
@@ -148,8 +148,7 @@ def score_documents(docs: DataFrame, order: int = 2, learns: Callable[[int | Non
             keys, first, each = np.unique(tokens.ngrams(level), return_index=True, return_inverse=True)
             counts = np.bincount(each, tokens.learnt, len(keys)).astype(np.uint64)
             shorter, context = quantise(10 ** model.log10[first]), model.context[first].astype(np.uint64)
-            bounds = np.arange(1, buckets, dtype=np.uint64) * np.uint64(2**64 // buckets)
-            cuts = np.concatenate(([0], np.searchsorted(keys, bounds), [len(keys)]))
+            cuts = range_cuts(keys, buckets)
             full = np.flatnonzero(np.diff(cuts))
             part = lambda x: [pack(x[cuts[b]:cuts[b + 1]]) for b in full]
             return table(_ASKED, np.full(len(full), level), full, np.full(len(full), rows["chunk"][0].as_py()),

@@ -103,10 +103,15 @@ def _empty(schema: str) -> pa.Table:
     return table(schema, *[[] for _ in schema.split(",")])
 
 
+def range_cuts(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Where sorted keys pass from one of ``buckets`` equal ranges to the next, with both ends."""
+    bounds = np.arange(1, buckets, dtype=np.uint64) * np.uint64((2**64 - 1) // buckets)
+    return np.concatenate(([0], np.searchsorted(keys, bounds), [len(keys)]))
+
+
 def request(chunk: int, keys: np.ndarray, amounts: np.ndarray, buckets: int) -> pa.Table:
     """Cut sorted distinct keys by range into one row per bucket that gets any."""
-    bounds = np.arange(1, buckets, dtype=np.uint64) * np.uint64(2**64 // buckets)
-    cuts = np.concatenate(([0], np.searchsorted(keys, bounds), [len(keys)]))
+    cuts = range_cuts(keys, buckets)
     full = np.flatnonzero(np.diff(cuts))
     return table(REQUESTS, full.astype(np.int32), np.full(len(full), chunk),
                  [pack_sorted(keys[cuts[b]:cuts[b + 1]]) for b in full],
