@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardflow.llm.words import text_slices
+from cardflow.session import checkpointed
 
 STRIPE_BYTES = 64 << 20
 INDEX_ROWS = 1000
@@ -31,17 +33,41 @@ class _Codes(dict):
         return code
 
 
+_END = b"\n\0\n"
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_PUNCTUATION = np.array([33 <= b < 127 and not chr(b).isalnum() for b in range(256)])
+
+
+def _part_words(data: bytes) -> bytes:
+    """Put a space between a Latin letter and the punctuation that follows it."""
+    at = np.frombuffer(data, np.uint8)
+    letter = _LETTER[at]
+    letter[1:] |= (at[:-1] == 0xC3) & (at[1:] != 0x97) & (at[1:] != 0xB7)
+    cuts = np.flatnonzero(letter[:-1] & _PUNCTUATION[at[1:]]) + 1
+    out = np.full(len(at) + len(cuts), 0x20, np.uint8)
+    kept = np.ones(len(out), bool)
+    kept[cuts + np.arange(len(cuts))] = False
+    out[kept] = at
+    return out.tobytes()
+
+
 class WordEncoder:
     """Token ids of whole texts, running the tokenizer once per distinct word.
 
-    That is exact for tokenizers that only use white space to separate words; for others
-    every text is encoded whole.
+    That is exact for tokenizers that only use white space to separate words; others encode
+    every text whole. Where the tokenizer also ignores case and always parts letters from
+    punctuation, words are brought to one form first, so that fewer are distinct.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.by_word = self._ids("One  two\nthree") == self._ids("One") + self._ids("two") + self._ids("three")
+        ids = self._ids
+        self.by_word = ids("One  two\nthree") == ids("One") + ids("two") + ids("three")
+        self.one_form = self.by_word and ids("Ab., \u00e9!'s Cd's") == [
+            i for w in ("ab", ".,", "\u00e9", "!'s", "cd", "'s") for i in ids(w)]
         special = self.tokenizer.get_added_tokens_decoder()
+        self.special = [t.content.encode() for t in special.values()]
         self.mark, self.mark_id = next(((t.content, i) for i, t in special.items() if t.special), ("", -1))
         self._clear()
 
@@ -49,19 +75,22 @@ class WordEncoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _clear(self) -> None:
-        self.codes = _Codes()
-        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        """Forget all words but the mark that ends a text, which has code 0."""
+        self.codes = _Codes({b"\0": 0})
+        self.ids, self.ends = np.zeros(1, np.uint32), np.array([0, 1])
 
     def _learn(self) -> None:
-        """Encode the words numbered since the last call, joined by a special token."""
-        words = [w.decode("utf-8", "surrogatepass") for w in list(self.codes)[len(self.ends) - 1:]]
+        """Encode the words numbered since the last call, some hundred at a time between special tokens."""
+        words = [w.decode("utf-8", "surrogatepass") for w in islice(self.codes, len(self.ends) - 1, None)]
         if not words:
             return
         if self.mark and not any("<" in w for w in words):
-            ids = np.array(self._ids(self.mark.join(words)), np.uint32)
+            groups = [self.mark.join(words[i:i + 200]) + self.mark for i in range(0, len(words), 200)]
+            found = self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)
+            ids = np.concatenate([np.array(f.ids, np.uint32) for f in found])
             marks = np.flatnonzero(ids == self.mark_id)
-            lengths = np.diff(np.concatenate(([-1], marks, [len(ids)]))) - 1
-            ids = ids[ids != self.mark_id]
+            lengths = np.diff(marks, prepend=-1) - 1
+            ids = np.delete(ids, marks)
         else:
             found = [self._ids(w) for w in words]
             lengths = np.array([len(f) for f in found])
@@ -71,22 +100,25 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each text closed by ``end_id``, and where each text ends."""
-        if not self.by_word:
+        row = _END.join([*((t or "").encode("utf-8", "surrogatepass") for t in texts), b""])
+        if not self.by_word or row.count(b"\0") != len(texts):
             found = [[*e.ids, end_id] for e in self.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
             return np.array([i for f in found for i in f], np.uint32), np.cumsum([len(f) for f in found])
         if len(self.codes) > _MOST_WORDS:
             self._clear()
-        words = [(t or "").encode("utf-8", "surrogatepass").split() for t in texts]
-        codes = [np.fromiter(map(self.codes.__getitem__, w), np.int64, len(w)) for w in words]
+        # Strings of special tokens are tokens of their own only if spelt exactly.
+        if self.one_form and not any(s.lower() in (folded := row.lower()) for s in self.special):
+            row = _part_words(folded)
+        words = row.split()
+        codes = np.fromiter(map(self.codes.__getitem__, words), np.int32, len(words))
         self._learn()
-        ids, ends = [], []
-        for code in codes:
-            lo = self.ends[code]
-            size = self.ends[code + 1] - lo
-            before = np.cumsum(size) - size
-            ids += [self.ids[np.repeat(lo - before, size) + np.arange(size.sum())], np.array([end_id], np.uint32)]
-            ends.append(len(ids[-2]) + 1)
-        return np.concatenate(ids) if ids else np.empty(0, np.uint32), np.cumsum(ends)
+        self.ids[0] = end_id
+        lo = self.ends[codes]
+        size = self.ends[codes + 1] - lo
+        ends = np.cumsum(size)
+        at = np.repeat(lo - ends + size, size)
+        at += np.arange(len(at))
+        return self.ids[at], ends[codes == 0]
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -121,7 +153,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
-     .write.option("orc.stripe.size", STRIPE_BYTES).option("orc.row.index.stride", INDEX_ROWS)
+     .write.option("compression", "snappy").option("orc.stripe.size", STRIPE_BYTES).option("orc.row.index.stride", INDEX_ROWS)
      .option("orc.create.index", "true").option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", "0.01")
      .orc(path))
 
@@ -148,6 +180,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
 
     docs = read_token_ids(spark, path).select(F.input_file_name().alias("file"), "doc_id", "ids").mapInArrow(
         measure, "file string, doc_id long, n_tokens long, ids_crc32 long")
+    docs = checkpointed(docs)
     in_file = Window.partitionBy("file").orderBy("doc_id", "n_tokens", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
     docs = docs.withColumn("before", F.coalesce(F.sum("n_tokens").over(in_file), F.lit(0)))
     # Files follow each other in id order; there is one row per file here.
