@@ -27,6 +27,8 @@ from cardflow.session import checkpointed
 MOST_MATCHES = 8
 #: Checking one candidate costs about as much as reading this many prefix entries.
 CHECK_COST = 20
+#: Documents that are compared with as many others at once.
+BLOCK_DOCS = 256
 _KEY_BITS = np.uint64(16)
 
 
@@ -144,6 +146,49 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter((100 + percent) * F.col("both") >= percent * (F.col("nx") + F.col("ny"))).select("x", "y"))
 
 
+def _links_in_blocks(apart: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs of an ``apart`` document and a member under the same lead.
+
+    Both sides are dealt into blocks of some hundred documents, and each pair of blocks is
+    compared in one call that returns only its links.
+    """
+    blocks = lambda rows, name: rows.groupBy("lead").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).alias(name))
+    plan = blocks(apart, "rows").join(blocks(members, "columns"), "lead")
+    own = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    parts = ["doc_id", "n", "matches", "prefix", "shared"]
+    left = apart.join(plan, "lead").join(sets, "doc_id").select("lead", own("rows").alias("i"), every("columns").alias("j"), *parts)
+    right = members.join(plan, "lead").join(sets, "doc_id").select("lead", every("rows").alias("i"), own("columns").alias("j"), *parts)
+
+    def common(wanted: np.ndarray, tokens: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+        lo, hi = np.searchsorted(tokens, wanted), np.searchsorted(tokens, wanted, side="right")
+        at = np.repeat(lo - np.cumsum(hi - lo) + hi - lo, hi - lo) + np.arange((hi - lo).sum())
+        return np.bincount(owner[at], minlength=n)
+
+    def by_token(sets_: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        tokens, owner = np.concatenate(sets_), np.repeat(np.arange(len(sets_)), [len(x) for x in sets_])
+        order = np.argsort(tokens)
+        return tokens[order], owner[order]
+
+    def compare(xs: pa.Table, ys: pa.Table) -> pa.Table:
+        found = []
+        if len(xs) and len(ys):
+            ids, sizes, matches = (ys[c].to_numpy() for c in ("doc_id", "n", "matches"))
+            prefixes = by_token([np.array(p, np.int64) for p in ys["prefix"].to_pylist()])
+            whole = by_token([unpack_sorted(x) for x in ys["shared"].to_pylist()])
+            for x in xs.to_pylist():
+                asked = common(np.array(x["prefix"], np.int64), *prefixes, len(ys)) >= np.minimum(matches, x["matches"])
+                if asked.any():
+                    both = common(unpack_sorted(x["shared"]), *whole, len(ys))
+                    linked = asked & ((100 + percent) * both >= percent * (sizes + x["n"])) & (ids != x["doc_id"])
+                    found += [(x["doc_id"], y) for y in ids[linked].tolist()]
+        return table("x long, y long", *(zip(*found, strict=True) if found else ([], [])))
+
+    # New names set the two sides apart, which come from the same tables.
+    left, right = left.toDF(*left.columns), right.toDF(*right.columns)
+    return left.groupBy("lead", "i", "j").cogroup(right.groupBy("lead", "i", "j")).applyInArrow(compare, "x long, y long").distinct()
+
+
 def _components(links: DataFrame, sets: DataFrame) -> DataFrame:
     found = connected_components(links, "x", "y")
     return sets.select("doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
@@ -162,8 +207,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
 
     Equal sets are reduced to one representative first. Of the rest, each is compared with
     the most typical holder of its rare shingles, which joins large groups of near copies
-    at once; only pairs that are still apart are then searched in full, so the work does
-    not grow with the square of a group.
+    at once. Documents that are still apart are then searched in full, in blocks.
     """
     signed = checkpointed(_set_signatures(docs, width, id_col, text_col))
     full = signed.filter("n > 0 and doc_id is not null")
@@ -181,20 +225,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     part = checkpointed(_components(links, sets))
 
     # Pairs that are still apart: one of the two is outside the component of the list's typical document.
-    placed = entries.join(part, "doc_id")
     lists = lists.join(part.select(F.col("doc_id").alias("lead"), F.col("component").alias("main")),
                        F.col("y.doc_id") == F.col("lead"))
     partner = F.least(F.col("most"), F.floor(100 * F.col("n") / percent)) + F.col("n")
-    apart = (placed.join(lists, "token").filter(F.col("component") != F.col("main"))
+    apart = (entries.join(part, "doc_id").join(lists, "token").filter(F.col("component") != F.col("main"))
              .filter((100 + percent) * (partner - F.col("lone") - F.col("least_lone")) >= 2 * percent * partner)
-             .select(*placed.columns, "main"))
-    rest = (apart.alias("x").join(placed.alias("y"), F.col("x.token") == F.col("y.token"))
-            .filter(F.col("x.component") != F.col("y.component")).filter(_may_link(percent))
-            .filter((F.col("y.component") == F.col("x.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
-            .groupBy(F.least("x.doc_id", "y.doc_id").alias("x"), F.greatest("x.doc_id", "y.doc_id").alias("y"))
-            .agg(F.count(F.lit(1)).alias("common"), F.min(F.least("x.matches", "y.matches")).alias("asked"))
-            .filter("common >= asked").select("x", "y"))
-    more = checkpointed(_links(rest, sets, percent))
+             .select("lead", "doc_id").distinct())
+    members = entries.join(lists, "token").select("lead", "doc_id").distinct()
+    more = checkpointed(_links_in_blocks(checkpointed(apart), members, sets, percent))
     whole = _components(links.union(more), sets) if more.take(1) else part
     named = classes.join(whole.withColumnRenamed("doc_id", "original"), "original", "left").select(
         "n", "a", "b", F.coalesce("component", "original").alias("component"))
