@@ -22,6 +22,8 @@ from cardflow.llm.words import FOLD_CASE, mix, text_slices, word_hashes
 PRIOR = 100.0
 BEGIN, END = np.uint64(0x5D0C_0001), np.uint64(0x5D0C_0002)
 _SUCCESSOR_BITS = np.uint64(24)
+#: Context counts travel as one byte, in steps of a sixth of a doubling.
+_COUNT_STEPS = 6
 _ASKED = "level int, bucket int, chunk long, keys binary, counts binary, shorter binary, context_counts binary"
 _TOLD = "chunk long, level int, bucket int, keys binary, amounts binary, codes binary"
 
@@ -80,7 +82,7 @@ def _vocabulary(docs: DataFrame, buckets: int, learns: Callable, id_col: str, te
 class _Model:
     """What a chunk has been told so far, as probabilities of its tokens at each level."""
 
-    def __init__(self, tokens: _Tokens, found: pa.Table, size: int):
+    def __init__(self, tokens: _Tokens, found: pa.Table, size: int, order: int):
         level = found["level"].to_numpy()
         words = Answers(found.filter(pa.array(level == 1)))
         self.count = words.total(tokens.row[tokens.at])
@@ -92,17 +94,26 @@ class _Model:
         for k in range(2, int(level.max(initial=1)) + 1):
             part = found.filter(pa.array(level == k)).sort_by("bucket")
             codes = np.concatenate([np.frombuffer(c, np.uint8) for c in part["codes"].to_pylist()])
-            counts = np.concatenate([unpack(c) for c in part["amounts"].to_pylist()])
             _, each = np.unique(tokens.ngrams(k), return_inverse=True)
             backed_off = self.log10 + np.log10(PRIOR / (self.context + PRIOR))
             self.log10 = np.where(codes[each] == ABSENT, backed_off, log10_of(codes[each]))
+            if k == order:
+                break
             # The n-gram that ends at the token before is the context of the level above.
+            counts = np.concatenate([unpack(c) for c in part["amounts"].to_pylist()])
             before = np.concatenate(([0], counts[each][:-1]))
             self.context = np.where(tokens.row[tokens.at - 1] == BEGIN, ends, before)
 
 
-def _answer_level(asked: pa.Table) -> pa.Table:
-    """Build the part of the trie that these contexts form, and look up every request in it."""
+def _answering(last: bool) -> Callable[[pa.Table], pa.Table]:
+    return lambda asked: _answer_level(asked, last)
+
+
+def _answer_level(asked: pa.Table, last: bool) -> pa.Table:
+    """Build the part of the trie that these contexts form, and look up every request in it.
+
+    Counts are only told if a further level needs them.
+    """
     parts = [unpack_sorted(k) for k in asked["keys"].to_pylist()]
     keys = np.concatenate(parts)
     join = lambda name: np.concatenate([unpack(x) for x in asked[name].to_pylist()])
@@ -110,13 +121,14 @@ def _answer_level(asked: pa.Table) -> pa.Table:
     heads = np.flatnonzero(np.concatenate(([True], np.diff(keys[order]) != 0)))
     counts = np.add.reduceat(join("counts")[order], heads)
     shorter = 10 ** log10_of(join("shorter")[order[heads]])
-    code = quantise((counts + PRIOR * shorter) / (join("context_counts")[order[heads]] + PRIOR))
+    context = 2 ** (join("context_counts")[order[heads]] / _COUNT_STEPS) - 1
+    code = quantise((counts + PRIOR * shorter) / (context + PRIOR))
     keys, seen = keys[order[heads]], counts > 0
     ids = np.uint64((1 << 24) - 1)
     trie = TrieLevel(keys[seen] >> _SUCCESSOR_BITS, keys[seen] & ids, code[seen], counts[seen])
     found = [trie.find(k >> _SUCCESSOR_BITS, k & ids) for k in parts]
     return table(_TOLD, asked["chunk"], asked["level"], asked["bucket"], [None] * len(asked),
-                 [pack(c) for _, c in found], [c.tobytes() for c, _ in found])
+                 [None if last else pack(c) for _, c in found], [c.tobytes() for c, _ in found])
 
 
 def score_documents(docs: DataFrame, order: int = 2, learns: Callable[[int | None], bool] = lambda _id: True,
@@ -144,10 +156,11 @@ def score_documents(docs: DataFrame, order: int = 2, learns: Callable[[int | Non
     def ask_level(level: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         def run(rows: pa.Table, found: pa.Table) -> pa.Table:
             tokens = _Tokens(rows, max(level, 2), learns)
-            model = _Model(tokens, found, size)
+            model = _Model(tokens, found, size, order)
             keys, first, each = np.unique(tokens.ngrams(level), return_index=True, return_inverse=True)
             counts = np.bincount(each, tokens.learnt, len(keys)).astype(np.uint64)
-            shorter, context = quantise(10 ** model.log10[first]), model.context[first].astype(np.uint64)
+            shorter = quantise(10 ** model.log10[first])
+            context = np.rint(_COUNT_STEPS * np.log2(model.context[first] + 1.0)).astype(np.uint64)
             cuts = range_cuts(keys, buckets)
             full = np.flatnonzero(np.diff(cuts))
             part = lambda x: [pack(x[cuts[b]:cuts[b + 1]]) for b in full]
@@ -158,7 +171,7 @@ def score_documents(docs: DataFrame, order: int = 2, learns: Callable[[int | Non
 
     def score(rows: pa.Table, found: pa.Table) -> pa.Table:
         tokens = _Tokens(rows, max(order, 2), learns)
-        model = _Model(tokens, found, size)
+        model = _Model(tokens, found, size, order)
         sums = lambda x: np.bincount(tokens.doc, x, len(rows))
         return table(schema, rows["doc_id"], tokens.sizes, sums(model.count > 0).astype(np.int64), np.full(len(rows), train_tokens),
                      sums(np.log10((model.count + 1.0) / size)), sums(model.log10))
@@ -168,5 +181,5 @@ def score_documents(docs: DataFrame, order: int = 2, learns: Callable[[int | Non
         {"level": F.lit(1), "bucket": F.lit(0), "codes": F.lit(None).cast("binary")}).select("chunk", "level", "bucket", "keys", "amounts", "codes")
     for level in range(2, order + 1):
         asked = chunks.with_answers(told, ask_level(level), _ASKED)
-        told = told.union(asked.groupBy("bucket").applyInArrow(_answer_level, _TOLD))
+        told = told.union(asked.groupBy("bucket").applyInArrow(_answering(level == order), _TOLD))
     return chunks.with_answers(told, score, schema)

@@ -65,8 +65,8 @@ def _learns(doc_id: int | None) -> bool:
 
 
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
-    """Log10 probability of each document under a trigram model; one fold in seven is held out."""
-    scored = score_documents(_table(spark, root, "documents"), order=3, learns=_learns)
+    """Log10 probability of each document under a bigram model; one fold in seven is held out."""
+    scored = score_documents(_table(spark, root, "documents"), order=2, learns=_learns)
     return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
