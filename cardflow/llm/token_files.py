@@ -22,7 +22,7 @@ from cardflow.session import checkpointed
 
 STRIPE_BYTES = 64 << 20
 INDEX_ROWS = 1000
-_MOST_WORDS = 1_000_000
+_MOST_WORDS = 700_000
 
 
 class _Codes(dict):
