@@ -78,7 +78,7 @@ def customer_baseline_of(tx: DataFrame, spans=(1, 7, 30)) -> DataFrame:
         n = F.coalesce(F.col(f"_n{span}"), F.lit(0)).cast("long")
         mean = F.col(f"_s{span}") / F.col(f"_n{span}")
         out += [n.alias(f"rows_{span}d"), mean.alias(f"mean_amount_{span}d"),
-                (F.col("TX_AMOUNT") / mean).alias(f"amount_ratio_{span}d")]
+                F.try_divide(F.col("TX_AMOUNT"), mean).alias(f"amount_ratio_{span}d")]
     return joined.select(*out)
 
 

@@ -13,7 +13,7 @@ from cardflow.functions.keyed_random import keyed_uniform
 from cardflow.operators.aggregates import column_profile, first_per_key, row_counts
 from cardflow.operators.projections import conform, range_filter, replace_invalid, threshold_flag
 from cardflow.operators.sets import union_batches as union_by_name
-from cardflow.sources.tables import read_table
+from cardflow.sources.tables import parquet_scan, read_table, table_path
 
 BATCH_START = "2022-05-01"
 
@@ -295,8 +295,10 @@ def conform_to_stored(batch: DataFrame) -> DataFrame:
 
 
 def conform_batch(spark: SparkSession, root: str) -> DataFrame:
-    """The incoming batch shaped to the stored transaction schema."""
-    return conform_to_stored(read_table(spark, root, "tx_batch"))
+    """The incoming batch shaped to the stored transaction schema.
+
+    Read with the columns that the files have, so that a missing one is an error."""
+    return conform_to_stored(parquet_scan(spark, table_path(root, "tx_batch")))
 
 
 CONFORM_BATCH_SQL = """

@@ -149,8 +149,11 @@ def customer_amount_means(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         F.sum(amount_cents("TX_AMOUNT")).cast("long").alias("amount_cents"),
     )
-    quotient = F.col("amount_cents").cast("decimal(38,0)") / F.col("row_count").cast("decimal(38,0)")
-    return agg.withColumn("mean_amount", (F.bround(quotient, 0) / F.lit(100)).cast("double"))
+    # Whole cents below the mean, and one more if the rest is over half, or half after an odd cent.
+    rest = F.expr("pmod(amount_cents, row_count)")
+    below = F.expr("(amount_cents - pmod(amount_cents, row_count)) div row_count")
+    up = (2 * rest > F.col("row_count")) | ((2 * rest == F.col("row_count")) & (below % 2 != 0))
+    return agg.withColumn("mean_amount", (below + up.cast("long")) / F.lit(100.0))
 
 
 CUSTOMER_AMOUNT_MEANS_SQL = """
@@ -185,7 +188,7 @@ def profile_drift(spark: SparkSession, root: str, history_days: int = 75) -> Dat
         "genuine_rows",
         "observed_mean",
         F.col("mean_amount").alias("profile_mean"),
-        (F.col("observed_mean") / F.col("mean_amount")).alias("amount_ratio"),
+        F.try_divide("observed_mean", "mean_amount").alias("amount_ratio"),
         (F.col("genuine_rows") / F.lit(float(history_days))).alias("rows_per_day"),
         F.col("mean_nb_tx_per_day").alias("profile_rate"),
     )

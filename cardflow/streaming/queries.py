@@ -25,7 +25,7 @@ from cardflow.streaming.runtime import (
     file_sink,
     latest_per_key,
     read_batches,
-    transaction_stream,
+    table_stream,
     write_batch,
 )
 
@@ -36,7 +36,7 @@ BATCH_START = "2022-05-01"
 
 
 def _source(spark: SparkSession, root: str) -> DataFrame:
-    return transaction_stream(spark, root, "tx_batch.parquet")
+    return table_stream(spark, root, "tx_batch")
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):

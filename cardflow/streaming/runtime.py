@@ -24,6 +24,17 @@ def transaction_stream(spark: SparkSession, folder: str, file_glob: str | None =
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Incoming transactions as a stream of one table's files.
+
+    A table is a single Parquet file or a folder of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return transaction_stream(spark, path.toString())
+    return transaction_stream(spark, root, path.getName())
+
+
 def run_to_end(writer, checkpoint: str) -> StreamingQuery:
     """Process everything available now, then stop; the checkpoint records progress."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
