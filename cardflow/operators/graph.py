@@ -52,6 +52,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         if now == last:
             break
         last = now
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     root = e.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component"))
     return nodes.join(root, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 

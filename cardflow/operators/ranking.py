@@ -15,6 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardflow.session import checkpointed
+
 
 def _bucket_offsets(bucketed: DataFrame, groups: list[str], bucket: str) -> DataFrame:
     """Per (group, bucket): the number of rows in earlier buckets of the same group,
@@ -32,18 +34,17 @@ def _bucket_offsets(bucketed: DataFrame, groups: list[str], bucket: str) -> Data
     )
 
 
-def ranked_in_buckets(df: DataFrame, order: Sequence[Column | str], bucket: Column | None,
+def ranked_in_buckets(df: DataFrame, order: Sequence[Column | str], bucket: Column,
                       groups: Sequence[str] = (), rank: str = "_rank",
                       group_rows: str | None = None) -> DataFrame:
     """Add a 1-based ``rank`` in ``order`` within each group (over the whole table when
     no group is given), without a single-task window.
 
     ``bucket`` must be monotone in ``order``: a row in a lower bucket always sorts first.
-    With ``bucket=None`` the input already carries a ``_bucket`` column. Ranks are
-    gap-free and depend only on ``order``, never on the partitioning.
+    Ranks are gap-free and depend only on ``order``, never on the partitioning.
     """
     groups = list(groups)
-    b = df if bucket is None else df.withColumn("_bucket", bucket)
+    b = df.withColumn("_bucket", bucket)
     offsets = _bucket_offsets(b, groups, "_bucket")
     w = Window.partitionBy(*groups, "_bucket").orderBy(*order)
     ranked = b.withColumn("_local", F.row_number().over(w))
@@ -68,43 +69,36 @@ def bucketed(df: DataFrame, key: Column, bounds, out: str = "_bucket") -> DataFr
     return result.withColumn(out, F.col("_bpos").cast("int")).drop("_bkey", "_bpos")
 
 
-def quantile_probs(buckets: int) -> list[float]:
-    return [i / buckets for i in range(1, buckets)]
-
-
 def quantile_bounds(df: DataFrame, key: Column, buckets: int, relative_error: float = 0.001) -> list[float]:
     """``buckets - 1`` approximate quantiles of a numeric ``key``; only these boundary
     values reach the driver."""
-    probs = quantile_probs(buckets)
-    if not probs:
+    if buckets < 2:
         return []
+    probs = [i / buckets for i in range(1, buckets)]
     return df.select(key.cast("double").alias("_k")).approxQuantile("_k", probs, relative_error)
 
 
-def default_buckets(spark) -> int:
-    return max(1, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def gap_free_ids(df: DataFrame, order: Sequence[str], start: Column | int, id_col: str,
-                 bucket_key: Column, buckets: int | None = None, bounds=None) -> DataFrame:
+def gap_free_ids(df: DataFrame, order: Sequence[str], start: Column | int, id_col: str) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ascending ``order`` with no gaps.
 
-    ``bucket_key`` is a numeric column monotone in the first order column (for a
-    timestamp, its microseconds since the epoch). Buckets come from its approximate
-    quantiles (``bounds`` when the caller computed them already); each bucket is
-    ranked in its own task.
+    Rows are dealt into ranges of the full order and sorted there, so even rows that share
+    one timestamp spread over several tasks. The sorted rows are checkpointed with their
+    places, and the sizes of the earlier ranges turn places into ids. The result can
+    be read many times without sorting again.
     """
-    if bounds is None:
-        bounds = quantile_bounds(df, bucket_key, buckets or default_buckets(df.sparkSession))
     start_c = start if isinstance(start, Column) else F.lit(int(start))
-    ranked = ranked_in_buckets(bucketed(df, bucket_key, bounds), [F.col(c).asc_nulls_first() for c in order], None)
-    return ranked.withColumn(id_col, (start_c + F.col("_rank") - 1).cast("long")).drop("_rank")
-
-
-def epoch_micros(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp; monotone, no time zone."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    ranks = [F.col(c).asc_nulls_first() for c in order]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The id that Spark gives here holds the range in its upper bits and the place in the lower 33.
+    placed = checkpointed(df.repartitionByRange(parts, *ranks).sortWithinPartitions(*ranks)
+                          .withColumn("_at", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_range", F.shiftright("_at", 33))
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = sizes.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_earlier"))
+    # One row per range, so the broadcast is as small as the number of partitions.
+    return placed.join(F.broadcast(earlier), "_range").withColumn(
+        id_col, (start_c + F.col("_earlier") + F.col("_at").bitwiseAND((1 << 33) - 1)).cast("long")
+    ).drop("_range", "_at", "_earlier")
 
 
 def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],

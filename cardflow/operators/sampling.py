@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions.keyed_random import keyed_normal, keyed_uniform, poisson_count
-from cardflow.operators.ranking import epoch_micros, gap_free_ids
+from cardflow.operators.ranking import gap_free_ids
 
 
 def _value(x) -> Column:
@@ -69,4 +69,4 @@ def chronological_ids(df: DataFrame, ts: str, tiebreak: Sequence[str], start: in
                       id_col: str = "TRANSACTION_ID") -> DataFrame:
     """Gap-free ids in time order (ties broken by ``tiebreak``), starting at ``start``,
     the same under any partitioning."""
-    return gap_free_ids(df, [ts, *tiebreak], start, id_col, epoch_micros(ts))
+    return gap_free_ids(df, [ts, *tiebreak], start, id_col)

@@ -1,9 +1,8 @@
 """The extension points applied to the stored tables.
 
 ``map_with_lookup`` counts, for each customer, the terminals within a radius with a
-NumPy function over the broadcast terminal locations; it equals the list length of
-the native grid join (:func:`cardflow.plans.proximity.linked_lists`), which is the
-path that scales with the terminal table. ``map_groups`` turns each customer's batch
+NumPy function over the terminals of nearby grid cells; it equals the list length of
+the native grid join (:func:`cardflow.plans.proximity.linked_lists`). ``map_groups`` turns each customer's batch
 of the history into the gaps between consecutive transactions of the same day.
 """
 
@@ -12,6 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardflow.functions.columns import batch_start
 from cardflow.operators.extension import map_groups, map_with_lookup
@@ -21,10 +21,10 @@ from cardflow.sources.tables import read_table
 
 def count_within(radius: float):
     """A lookup function: for each customer point, the number of side-table terminals
-    strictly closer than ``radius``. Terminals are sorted by x once per batch, and only
+    strictly closer than ``radius``. Terminals are sorted by x once per call, and only
     those inside the x band around each customer are tested exactly."""
 
-    def fn(batch: pd.DataFrame, side: pd.DataFrame) -> pd.Series:
+    def fn(batch: pd.DataFrame, side: pd.DataFrame) -> pd.DataFrame:
         order = np.argsort(side["x_terminal_id"].to_numpy(), kind="stable")
         tx = side["x_terminal_id"].to_numpy()[order]
         ty = side["y_terminal_id"].to_numpy()[order]
@@ -37,16 +37,21 @@ def count_within(radius: float):
             dx = cx[i] - tx[lo[i]:hi[i]]
             dy = cy[i] - ty[lo[i]:hi[i]]
             out[i] = int(np.count_nonzero(np.sqrt(dx * dx + dy * dy) < radius))
-        return pd.Series(out)
+        return pd.DataFrame({"CUSTOMER_ID": batch["CUSTOMER_ID"], "terminals_within": out})
 
     return fn
 
 
 def terminals_within(customers: DataFrame, terminals: DataFrame, radius: float) -> DataFrame:
-    pts = first_located(customers, "CUSTOMER_ID", CUSTOMER_XY)
-    side = first_located(terminals, "TERMINAL_ID", TERMINAL_XY).select(*TERMINAL_XY)
-    col = map_with_lookup(pts, side, count_within(radius), list(CUSTOMER_XY), "long")
-    return pts.select("CUSTOMER_ID", col.alias("terminals_within"))
+    """Per located customer, the number of terminals strictly closer than ``radius``. Customers
+    meet the terminals of their own grid cell and of the eight around it."""
+    cell = lambda c: F.floor(F.col(c) / F.lit(radius))
+    around = lambda c: F.explode(F.sequence(cell(c) - 1, cell(c) + 1))
+    points = first_located(customers, "CUSTOMER_ID", CUSTOMER_XY).withColumns(
+        {"cx": cell(CUSTOMER_XY[0]), "cy": cell(CUSTOMER_XY[1])})
+    side = first_located(terminals, "TERMINAL_ID", TERMINAL_XY).withColumn("cx", around(TERMINAL_XY[0])).withColumn(
+        "cy", around(TERMINAL_XY[1]))
+    return map_with_lookup(points, side, ["cx", "cy"], count_within(radius), "CUSTOMER_ID long, terminals_within long")
 
 
 def map_with_lookup_query(spark: SparkSession, root: str, radius: float = 10.0) -> DataFrame:

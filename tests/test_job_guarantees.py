@@ -1,15 +1,14 @@
 """Job guarantees: reruns replace instead of adding rows, tables are stored where
-promised, and broadcast side tables are size-checked."""
+promised, and batches can be reloaded empty."""
 
 import os
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from cardflow import schemas
-from cardflow.operators.extension import map_with_lookup
-from cardflow.plans import labelling, proximity
+from cardflow.plans import labelling, proximity, storage
+from cardflow.sources.tables import read_table
 
 
 def bag(df):
@@ -24,7 +23,8 @@ def test_ingest_rerun_gives_same_rows_and_ids(spark, data_dir, scratch):
     assert first == second
     assert spark.read.parquet(f"{scratch}/tx_quarantine.parquet").count() == quarantined
     stored = spark.read.schema(schemas.STORED_TRANSACTIONS).parquet(f"{scratch}/tx_history.parquet")
-    assert stored.count() == sum(first.values())
+    assert stored.filter("batch_start = '2022-05-01'").count() == sum(first.values())
+    assert stored.filter("batch_start <> '2022-05-01'").count() == read_table(spark, root, "tx_history").count()
     reasons = {r.reason for r in spark.read.parquet(f"{scratch}/tx_quarantine.parquet").select("reason").distinct().collect()}
     assert reasons <= {"null_amount", "nan_amount", "negative_amount", "null_terminal", "unknown_customer",
                        "outside_batch"}
@@ -41,10 +41,17 @@ def test_link_terminals_stores_the_linked_table(spark, data_dir, scratch):
     assert stored.filter(F.size("available_terminals") != F.col("nb_terminals")).count() == 0
 
 
-def test_lookup_side_table_is_size_checked(spark):
-    df = spark.range(3).select(F.col("id").cast("double").alias("x"))
-    side = spark.range(10).select(F.col("id").cast("double").alias("v"))
-    with pytest.raises(ValueError):
-        map_with_lookup(df, side, lambda b, s: b["x"], ["x"], "double", max_rows=5)
-    col = map_with_lookup(df, side, lambda b, s: b["x"] + float(s["v"].sum()), ["x"], "double", max_rows=50)
-    assert sorted(r[0] for r in df.select(col).collect()) == [45.0, 46.0, 47.0]
+def test_empty_reload_clears_only_its_batch(spark, sf0001, scratch):
+    path = f"{scratch}/transactions.parquet"
+    history = read_table(spark, sf0001, "tx_history")
+    storage.store_transactions(history, path)
+    batch = storage.read_stored(spark, path).filter("batch_start = '2022-04-01'").count()
+    left = storage.replace_partition(spark, path, history.limit(0), "2022-04-01").count()
+    assert batch > 0 and left == history.count() - batch
+    assert storage.replace_partition(spark, path, history.limit(5), "2022-04-01").count() == left + 5
+
+
+def test_append_row_counts(spark, sf0001):
+    row = storage.append_row_counts(spark, sf0001).first()
+    assert row.rows_after == row.rows_before + row.rows_batch
+    assert row.rows_batch == read_table(spark, sf0001, "tx_batch").count()

@@ -1,5 +1,6 @@
 """Models and extension points: quality targets, round trips and native equivalents."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardflow.plans import extensions, models, proximity
@@ -38,10 +39,28 @@ def test_lookup_equals_native_lists(spark, sf001):
 
 
 def test_map_groups_gaps(spark, sf001):
-    gaps = extensions.map_groups_query(spark, sf001)
     hist = read_table(spark, sf001, "tx_history").withColumn(
-        "bs", F.to_date(F.expr("timestampadd(SECOND, -TX_TIME_SECONDS, TX_DATETIME)")))
-    groups = hist.groupBy("CUSTOMER_ID", "bs", "TX_TIME_DAYS").count()
-    expected = groups.agg(F.sum(F.col("count") - 1)).first()[0]
-    assert gaps.count() == expected
-    assert gaps.filter("gap_seconds < 0").count() == 0
+        "batch_start", F.to_date(F.expr("timestampadd(SECOND, -TX_TIME_SECONDS, TX_DATETIME)")))
+    day = Window.partitionBy("CUSTOMER_ID", "batch_start", "TX_TIME_DAYS").orderBy("TX_TIME_SECONDS", "TX_DATETIME")
+    gap = F.col("TX_TIME_SECONDS") - F.lag("TX_TIME_SECONDS").over(day)
+    want = hist.withColumn("gap_seconds", gap).filter("gap_seconds IS NOT NULL")
+    got = extensions.map_groups_query(spark, sf001)
+    assert got.count() > 0
+    assert got.exceptAll(want.select(got.columns)).isEmpty() and want.select(got.columns).exceptAll(got).isEmpty()
+
+
+def test_incoming_rows_are_scored_by_the_stored_model(spark, data_dir):
+    scored = models.score_incoming_batch(spark, f"{data_dir}/odd")
+    assert scored.count() == read_table(spark, f"{data_dir}/odd", "tx_batch").count()
+    assert scored.filter("score IS NULL OR isnan(score) OR score < 0 OR score > 1").isEmpty()
+    large = scored.filter("NOT isnan(TX_AMOUNT)").withColumn("large", F.expr("int(TX_AMOUNT > 220)"))
+    assert score_auc(large, "score", "large").first()["auc"] >= 0.8
+
+
+def test_classifier_is_evaluated_batch_by_batch(spark, sf001):
+    rows = models.classifier_evaluation(spark, sf001).collect()
+    assert [str(r.batch_start) for r in rows] == ["2022-02-01", "2022-03-01", "2022-04-01"]
+    for r in rows:
+        assert r.recall == r.tp / (r.tp + r.fn) and r.f1 == 2 * r.tp / (2 * r.tp + r.fp + r.fn)
+        if r.tp + r.fn >= 100:
+            assert r.auc >= 0.65 and r.total_cost <= 0.8 * (r.tp + r.fn), r

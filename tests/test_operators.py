@@ -1,10 +1,15 @@
 """Hand-worked edge cases for the operators."""
 
 import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from cardflow import schemas
 from cardflow.functions.columns import ieee_greater, round_cents
+from cardflow.functions.keyed_random import keyed_uniform, poisson_count
+from cardflow.operators.extension import map_groups, map_with_lookup
+from cardflow.operators.graph import connected_components
 from cardflow.operators.joins import scale_matched
 from cardflow.operators.projections import conform, resolve_labels
 from cardflow.operators.ranking import exact_share_pick, gap_free_ids, top_n_per_group
@@ -109,7 +114,7 @@ def test_top_n_per_group_and_gap_free_ids(spark):
     df = spark.createDataFrame([(g, v) for g in range(3) for v in range(10)], "g long, v long")
     top = top_n_per_group(df, ["g"], [F.col("v").desc()], 2).collect()
     assert sorted((r.g, r.v) for r in top) == [(0, 8), (0, 9), (1, 8), (1, 9), (2, 8), (2, 9)]
-    ids = gap_free_ids(df.repartition(5), ["v", "g"], 100, "id", F.col("v"), buckets=4)
+    ids = gap_free_ids(df.repartition(5), ["v", "g"], 100, "id")
     got = sorted((r.id, r.v, r.g) for r in ids.collect())
     assert [i for i, _, _ in got] == list(range(100, 130))
     assert [(v, g) for _, v, g in got] == sorted((v, g) for g in range(3) for v in range(10))
@@ -135,3 +140,39 @@ def test_sampling_operators(spark):
                                "t string, c long").withColumn("t", F.col("t").cast("timestamp_ntz"))
     ids = chronological_ids(ts, "t", ["c"], start=10).orderBy("TRANSACTION_ID").collect()
     assert [(r.TRANSACTION_ID, r.c) for r in ids] == [(10, 1), (11, 2), (12, 1)]
+
+
+def test_rows_of_one_timestamp_are_numbered_in_many_tasks(spark):
+    df = spark.range(20_000).selectExpr("IF(id < 19000, 5L, id) AS t", "id * 7919 % 20000 AS v")
+    ids = gap_free_ids(df, ["t", "v"], 10, "id")
+    rows = ids.select("id", "t", "v", F.spark_partition_id().alias("task")).toPandas().sort_values("id")
+    assert rows["id"].tolist() == list(range(10, 20_010))
+    assert rows[["t", "v"]].apply(tuple, axis=1).is_monotonic_increasing
+    assert rows.groupby("task").size().max() < 10_000
+
+
+def test_poisson_counts_of_large_rates(spark):
+    u = keyed_uniform(1, "n", "id")
+    for rate in (650.0, 701.0, 50_000.0):
+        got = spark.range(4000).select(poisson_count(F.lit(rate), u).alias("k")).agg(F.avg("k"), F.variance("k")).first()
+        assert abs(got[0] - rate) < 5 * (rate / 4000) ** 0.5
+        assert abs(got[1] / rate - 1) < 0.15
+
+
+def test_unfinished_components_are_an_error(spark):
+    chain = spark.range(40).selectExpr("id AS src", "id + 1 AS dst")
+    with pytest.raises(RuntimeError):
+        connected_components(chain, max_rounds=1)
+
+
+def test_group_functions_take_any_group(spark):
+    count = lambda rows: pd.DataFrame({"n": [len(rows)]})
+    assert [r.n for r in map_groups(spark.range(30_000).selectExpr("1 AS g"), ["g"], count, "n long").collect()] == [30_000]
+    odd = spark.createDataFrame([("a|b", "c"), ("a", "b|c"), (None, "c")], "x string, y string")
+    assert [r.n for r in map_groups(odd, ["x", "y"], count, "n long").collect()] == [1, 1, 1]
+
+
+def test_lookup_rows_meet_their_key_only(spark):
+    rows, side = spark.range(3).withColumnRenamed("id", "k"), spark.createDataFrame([(0, 5), (0, 6), (2, 7), (9, 8)], "k long, v long")
+    total = lambda r, s: pd.DataFrame({"k": r["k"], "total": int(s["v"].sum())})
+    assert sorted(map(tuple, map_with_lookup(rows, side, ["k"], total, "k long, total long").collect())) == [(0, 11), (1, 0), (2, 7)]
