@@ -58,71 +58,57 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     return nodes.join(root, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
-def _l1_change(a: DataFrame, b: DataFrame) -> float:
-    row = a.join(b.withColumnRenamed("s", "_b"), "node", "full").agg(
-        F.sum(F.abs(F.coalesce(F.col("s"), F.lit(0.0)) - F.coalesce(F.col("_b"), F.lit(0.0))))).first()
-    return float(row[0] or 0.0)
-
-
-def random_walk_with_restart(edges: DataFrame, restart: DataFrame, alpha: float = 0.15,
-                             tol: float = 1e-12, checkpoint_every: int = 10,
-                             bipartite: bool = False) -> DataFrame:
-    """Personalised PageRank by power iteration.
-
-    ``edges`` holds (src, dst, w): a walk step from src moves to dst with probability
-    w / (total w out of src). ``restart`` holds (node, p), summing to 1. Iterates
-    s <- alpha * p + (1 - alpha) * P^T s. The map is a contraction with factor
-    c = 1 - alpha in L1, so from any start that sums to 1 the error after k steps is
-    at most 2 c^k; that fixes the largest number of steps from ``tol`` up front. At
-    every checkpoint one more step is taken and the run stops early once
-    c / (1 - c) times the L1 change of that step, a bound on the remaining error, is
-    below ``tol``.
-
-    With ``bipartite`` set (every edge joins the two sides of a bipartite graph and all
-    restart mass lies on one side) the walk starts from the split of mass between the
-    sides that the solution has: 1 / (2 - alpha) on the restart side and the rest one
-    step away. That removes the slowest error, the swing of mass between the sides,
-    which otherwise decays only as c^k.
-
-    Each step is a join of the bucketed transition table with the score vector and one
-    grouped sum; a reliable checkpoint every ``checkpoint_every`` steps keeps the plan
-    short. Every node of a graph built from transactions has an edge, so no mass
-    leaves the walk.
+#: A node with more edges than this has them spread over several buckets.
+BUCKET_EDGES = 1_000_000
+
+
+def random_walk_with_restart(edges: DataFrame, restart: DataFrame, alpha: float = 0.15, tol: float = 1e-9,
+                             checkpoint_every: int = 10, bucket_edges: int = BUCKET_EDGES) -> DataFrame:
+    """Personalised PageRank on an undirected weighted graph, by Chebyshev iteration.
+
+    ``edges`` holds (src, dst, w), every edge in both directions with equal weight. A walk
+    step from src moves to dst with probability w / (total w out of src). ``restart`` holds
+    (node, p), one row per node, summing to 1 over nodes that have edges; without restart
+    mass every score is 0. Returns (node, s) with s = alpha p + (1 - alpha) P^T s, where the
+    errors of all nodes together stay below ``tol``.
+
+    With c = 1 - alpha, the eigenvalues of c P^T lie between -c and c. Mixing each power
+    step with the vector before it then shrinks the error by c / (1 + sqrt(1 - c^2)) per
+    step instead of by c. That fixes the number of steps up front.
+
+    The transition table is written once, bucketed by the node it joins on, so that a step
+    moves only scores and partial sums. Each node also has a row that leads to itself and
+    carries its earlier score, so a step is one join and one grouped sum. The edges of a
+    node with more than ``bucket_edges`` of them are spread over buckets.
     """
-    steps = max(1, math.ceil(math.log(tol / 2.0) / math.log(1.0 - alpha)))
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = edges.groupBy("src").agg(F.sum("w").alias("_wout"))
-    # The transition table is written once as a table bucketed on the node it joins
-    # on, so the steps never shuffle it: a step moves only the score vector and the
-    # partial sums of the flow it sends along the edges.
-    trans = bucketed(edges.join(out, "src").select(
-        "src", "dst", (F.col("w") / F.col("_wout")).alias("q")), "src", parts)
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    # Only nodes with restart mass add a restart term; it joins the flow in the same
-    # grouped sum, so a step is one join and one aggregation.
-    teleport = checkpointed(restart.filter(F.col("p") > 0).select(
-        "node", (F.lit(alpha) * F.col("p")).alias("v")))
-
-    def step(s: DataFrame, scale: float = 1 - alpha, extra: DataFrame = teleport) -> DataFrame:
-        flow = trans.join(s.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), (F.lit(scale) * F.col("s") * F.col("q")).alias("v"))
-        return flow.unionByName(extra).groupBy("node").agg(F.sum("v").alias("s"))
-
-    if bipartite:
-        near = 1.0 / (2.0 - alpha)
-        own = restart.select("node", (F.lit(near) * F.col("p")).alias("v"))
-        s = step(own.withColumnRenamed("v", "s"), (1 - alpha), own)
-    else:
-        s = restart.select("node", F.col("p").alias("s"))
-    done = 0
-    while done < steps:
-        s = step(s)
-        done += 1
-        if done % checkpoint_every == 0 and done < steps:
-            before = checkpointed(s)
-            s = checkpointed(step(before))
-            done += 1
-            if _l1_change(s, before) * (1 - alpha) / alpha <= tol:
-                break
-    # Nodes no step reaches keep a score of zero.
-    return nodes.join(s, "node", "left").select("node", F.coalesce(F.col("s"), F.lit(0.0)).alias("s"))
+    c = 1.0 - alpha
+    nodes = edges.groupBy("src").agg(F.sum("w").alias("total"), F.ceil(F.count(F.lit(1)) / bucket_edges).alias("copies"))
+    nodes = checkpointed(nodes.join(restart.withColumnRenamed("node", "src"), "src", "left")
+                         .withColumn("p", F.coalesce("p", F.lit(0.0))))
+    # Errors shrink in the norm that weighs a node by 1 / total; this turns it into their plain sum.
+    size = nodes.agg(F.sqrt(F.sum("total") * F.sum(F.col("p") * F.col("p") / F.col("total")))).first()[0]
+    if not size:
+        return nodes.select(F.col("src").alias("node"), F.lit(0.0).alias("s"))
+    steps = max(1, math.ceil(math.log(2.0 * size / tol) / math.log((1.0 + math.sqrt(1.0 - c * c)) / c)))
+
+    moves = edges.join(nodes, "src").select(
+        "src", F.pmod(F.xxhash64("dst"), "copies").alias("part"), "dst", (F.lit(c) * F.col("w") / F.col("total")).alias("q"),
+        F.lit(None).cast("double").alias("p"), F.lit(None).cast("long").alias("copies"))
+    stays = nodes.select("src", F.lit(0).cast("long").alias("part"), F.col("src").alias("dst"), F.lit(0.0).alias("q"),
+                         (F.lit(alpha) * F.col("p")).alias("p"), "copies")
+    state = nodes.select("src", (F.lit(alpha) * F.col("p")).alias("s"), F.lit(0.0).alias("earlier"), "copies")
+    with bucketed(moves.unionByName(stays), "src", "part") as table:
+        weight = 2.0
+        for done in range(2, steps + 1):
+            weight = 1.0 / (1.0 - c * c * weight / 4.0)
+            sent = state.select("src", "s", "earlier", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("part"))
+            own = F.col("p").isNotNull()
+            state = (table.join(sent, ["src", "part"]).groupBy("dst").agg(
+                F.sum(F.when(own, F.lit(weight) * F.col("p") + F.lit(1.0 - weight) * F.col("earlier"))
+                      .otherwise(F.lit(weight) * F.col("q") * F.col("s"))).alias("next"),
+                F.max(F.when(own, F.col("s"))).alias("earlier"), F.max("copies").alias("copies"))
+                .select(F.col("dst").alias("src"), F.col("next").alias("s"), "earlier", "copies"))
+            if done % checkpoint_every == 0:
+                state = checkpointed(state)
+        # Scores are not negative; an error below ``tol`` can make them so.
+        return checkpointed(state.select(F.col("src").alias("node"), F.greatest("s", F.lit(0.0)).alias("s")))

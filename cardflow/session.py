@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -69,15 +70,20 @@ def build_session(app_name: str = "cardflow", master: str | None = None) -> Spar
     return builder.getOrCreate()
 
 
-def bucketed(df, key: str, buckets: int | None = None):
-    """Write ``df`` as a table bucketed on ``key`` under the work root and read it back.
+@contextmanager
+def bucketed(df, *keys: str):
+    """``df`` written as a table bucketed on ``keys``, for as long as the block runs.
 
-    Unlike a checkpoint, a bucketed table keeps its hash layout when read, so joins and
-    aggregations on ``key`` in later steps shuffle only the other side. Loops that join
-    a large fixed table against a changing one use this to move the fixed table once.
+    Unlike a checkpoint, a bucketed table keeps its hash layout when read, so joins on
+    ``keys`` in later steps shuffle only the other side. Loops that join a large fixed table
+    against a changing one use this to move the fixed table once. The table leaves the
+    catalog, and its files the warehouse, at the end; results must be stored by then.
     """
     spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"cardflow_bucketed_{uuid.uuid4().hex}"
-    df.write.bucketBy(n, key).sortBy(key).option("path", fresh_dir(spark, name)).saveAsTable(name)
-    return spark.table(name)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        df.write.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name)
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -61,7 +61,7 @@ def test_components_match_reference_sql(spark, data_dir):
     assert_same(network.customer_terminal_components(spark, root), duck(root, CUSTOMER_TERMINAL_COMPONENTS_SQL))
 
 
-def test_walk_from_plain_start_matches_linear_solve(spark):
+def test_walk_spreads_busy_nodes_and_leaves_no_table(spark):
     from pyspark.sql import functions as F
 
     from cardflow.operators.graph import random_walk_with_restart
@@ -73,8 +73,14 @@ def test_walk_from_plain_start_matches_linear_solve(spark):
     edges = w.select(c.alias("src"), t.alias("dst"), "w").union(w.select(t.alias("src"), c.alias("dst"), "w"))
     # fraud rows: one at terminal 2 (node 5), two at terminal 4 (node 9)
     restart = spark.createDataFrame([(5, 1 / 3), (9, 2 / 3)], "node long, p double")
-    got = {r.node: r.s for r in random_walk_with_restart(edges, restart, checkpoint_every=3).collect()}
+    got = {r.node: r.s for r in random_walk_with_restart(edges, restart, checkpoint_every=7, bucket_edges=1).collect()}
     ref = _power_reference(pairs, fraud)
     for (kind, ident), v in ref.items():
         node = ident * 2 + (0 if kind == "customer" else 1)
         assert abs(got[node] - v) < 1e-9, (kind, ident, got[node], v)
+    assert not [x.name for x in spark.catalog.listTables() if "bucketed" in x.name]
+
+
+def test_fraud_rank_without_fraud_is_zero(spark):
+    got = network.fraud_rank_of(_tx(spark, [(1, 1), (2, 1)])).collect()
+    assert len(got) == 3 and all(r.score == 0 for r in got)
