@@ -8,8 +8,6 @@ the output folder) and returns the final result read back as a DataFrame. The
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +23,8 @@ from cardflow.streaming.runtime import (
     file_sink,
     latest_per_key,
     read_batches,
+    read_version,
+    replay_arrivals,
     table_stream,
     write_batch,
 )
@@ -196,23 +196,36 @@ def stream_daily_terminal_counts(spark: SparkSession, root: str, out: str | None
 
 def customer_spend_stream(stream: DataFrame, out: str) -> DataFrame:
     """Running spend per customer: deliveries, cents of valid non-negative amounts and
-    the latest transaction time, kept as mergeable per-batch increments."""
-    schema = "CUSTOMER_ID bigint, tx_count bigint, amount_cents bigint, last_ts timestamp_ntz, batch_id bigint"
+    the latest transaction time.
 
-    def agg(df: DataFrame) -> DataFrame:
+    ``out/spend`` is a table of current totals. A micro-batch adds its new deliveries to
+    the totals of the one before and stores the sums as the next version, so a repeated
+    micro-batch replaces its own version and counts nothing twice."""
+    spark = stream.sparkSession
+    schema = "CUSTOMER_ID bigint, tx_count bigint, amount_cents bigint, last_ts timestamp_ntz"
+    store, path = f"{out}/deliveries", f"{out}/spend"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_deliveries(batch, store, batch_id).persist()
+        _store(fresh, store, batch_id)
         a = F.col("TX_AMOUNT")
         cents = F.when(a.isNotNull() & ~F.isnan(a) & (a >= 0), amount_cents("TX_AMOUNT"))
-        return df.groupBy("CUSTOMER_ID").agg(
-            F.count(F.lit(1)).alias("tx_count"), F.coalesce(F.sum(cents), F.lit(0)).cast("long").alias("amount_cents"),
-            F.max("TX_DATETIME").alias("last_ts"))
+        rows = fresh.select("CUSTOMER_ID", F.lit(1).cast("long").alias("tx_count"),
+                            F.coalesce(cents, F.lit(0)).cast("long").alias("amount_cents"), F.col("TX_DATETIME").alias("last_ts"))
+        totals = read_version(spark, path, batch_id - 1, schema)
+        if totals is not None:
+            rows = rows.unionByName(totals)
+        write_batch(rows.groupBy("CUSTOMER_ID").agg(
+            F.sum("tx_count").alias("tx_count"), F.sum("amount_cents").alias("amount_cents"),
+            F.max("last_ts").alias("last_ts")), path, batch_id)
+        fresh.unpersist()
 
-    path = _increments(stream, out, "spend", agg)
-    log = read_batches(stream.sparkSession, path, schema)
-    if log is None:
-        return stream.sparkSession.createDataFrame([], schema).drop("batch_id")
-    return log.groupBy("CUSTOMER_ID").agg(
-        F.sum("tx_count").cast("long").alias("tx_count"), F.sum("amount_cents").cast("long").alias("amount_cents"),
-        F.max("last_ts").alias("last_ts"))
+    batch_sink(stream, f"{out}/_checkpoint", handle)
+    log = read_batches(spark, path, schema + ", batch_id bigint")
+    newest = log.agg(F.max("batch_id")).first()[0] if log is not None else None
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    return read_version(spark, path, newest, schema)
 
 
 def stream_customer_spend(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -323,10 +336,11 @@ def watermarked_counts_stream(stream: DataFrame, out: str, window: str = "1 hour
 
 
 def stream_watermarked_terminal_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return watermarked_counts_stream(_source(spark, root), out or fresh_dir(spark, "hourly"))
-
-
-
+    """The incoming batch replayed day by day as it arrived, so that the watermark moves on
+    and rows that arrive too late are dropped."""
+    out = out or fresh_dir(spark, "hourly")
+    return replay_arrivals(read_table(spark, root, "tx_batch"), f"{out}/landing",
+                           lambda stream: watermarked_counts_stream(stream, out))
 
 
 STREAM_AMOUNT_ALERTS_SQL = "SELECT * FROM tx_batch WHERE TX_AMOUNT > 220 AND NOT isnan(TX_AMOUNT)"

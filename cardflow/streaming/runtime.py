@@ -79,6 +79,28 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return reader.parquet(path)
 
 
+def read_version(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame | None:
+    """What one micro-batch wrote under ``path``; None if it has written nothing."""
+    version = f"{path}/batch_id={batch_id}"
+    return spark.read.schema(schema).parquet(version) if _exists(spark, version) else None
+
+
+def replay_arrivals(rows: DataFrame, landing: str, run: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Deliver stored transactions again, one day of arrival at a time.
+
+    Each day's rows land in the folder ``landing``; then ``run`` takes the stream over that
+    folder and goes on from its own checkpoint, as a daily job would. Rows without an
+    arrival time come first. Returns what the last run returned."""
+    spark = rows.sparkSession
+    day = F.to_date("ingested_at")
+    days = sorted((r[0] for r in rows.select(day).distinct().collect()), key=lambda d: (d is not None, d))
+    result = None
+    for arrived in days or [None]:
+        rows.filter(day.eqNullSafe(F.lit(arrived).cast("date"))).write.mode("append").parquet(landing)
+        result = run(transaction_stream(spark, landing))
+    return result
+
+
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     """From a log of updates, the row of the latest micro-batch for each key."""
     newest = log.groupBy(*keys).agg(F.max("batch_id").alias("_last"))

@@ -4,6 +4,7 @@ repeat output."""
 import datetime as dt
 import os
 
+import pandas as pd
 import pytest
 
 from cardflow import schemas
@@ -127,3 +128,20 @@ def test_sessions_merge_across_micro_batches(spark, scratch):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
     # customer 1: rows at 0, 20, 45 | 100, 115 | 200 | 230 minutes (a gap of exactly 30 splits)
     assert got.filter("CUSTOMER_ID = 1").count() == 4
+
+
+def test_replayed_arrivals_drop_late_rows(spark, data_dir):
+    """Hours are counted whole unless rows came a day or more after the hour had closed."""
+    root = f"{data_dir}/sf0.001"
+    rows = spark.read.parquet(f"{root}/tx_batch.parquet").filter("TERMINAL_ID is not null").toPandas()
+    latest, kept = None, {}
+    for _, arrived in rows.groupby(rows.ingested_at.dt.date):
+        hours = arrived.TX_DATETIME.dt.floor("h")
+        if latest is not None:
+            hours = hours[hours + pd.Timedelta("1h") > latest - pd.Timedelta("1h")]
+        for key in zip(arrived.TERMINAL_ID[hours.index], hours):
+            kept[key] = kept.get(key, 0) + 1
+        top = arrived.TX_DATETIME.max()
+        latest = top if latest is None else max(latest, top)
+    got = {(r.TERMINAL_ID, r.window_start): r.tx_count for r in sq.stream_watermarked_terminal_counts(spark, root).collect()}
+    assert got == kept and sum(kept.values()) < len(rows)
