@@ -21,7 +21,8 @@ from cardflow.session import fresh_dir
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_TEXT = 2
-MIN_QUALITY = 0.5
+#: Very short texts say little and score near one half; they stay.
+MIN_QUALITY = 0.4
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -16,6 +16,8 @@ from cardflow.llm.words import LETTERS_AND_DIGITS, mix, text_of, text_slices, wo
 BITS = 20
 #: Labelled documents to learn from, at most. They are chosen by a hash of their id.
 TRAINING_DOCS = 12_000
+#: Evidence that a feature needs before it gets a weight. Few words make a text toxic.
+SPARSITY = 8.0
 
 
 def word_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +60,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_docs: int = TRAINING
     # A fixed order that does not depend on how Spark dealt the rows.
     examples.sort(key=lambda e: (e[0].tobytes(), e[1]))
     np.random.default_rng(0).shuffle(examples)
-    return train_ftrl(examples, BITS)
+    return train_ftrl(examples, BITS, l1=SPARSITY)
 
 
 def score_toxicity(docs: DataFrame, model: LinearModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
