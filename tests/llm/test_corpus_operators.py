@@ -18,6 +18,7 @@ from cardflow.llm.chat import chat_digests, escape, format_chats, unescape
 from cardflow.llm.decontaminate import find_benchmark_passages
 from cardflow.llm.language_model import PRIOR, score_documents
 from cardflow.llm.mixing import mix_sources
+from cardflow.llm.queries import document_likelihood
 from cardflow.llm.repetition import apply_quality_rules
 from cardflow.llm.set_join import similar_groups
 from cardflow.llm.substring_dedup import remove_repeats
@@ -113,6 +114,33 @@ def test_language_model(docs, texts, nothing):
     assert score_documents(nothing).count() == 0
 
 
+def test_document_likelihood(spark, docs, texts, scratch, monkeypatch):
+    """Two words of context, with the counts dealt over several chunks and parts of the trie."""
+    monkeypatch.setattr("cardflow.llm.lookup.CHUNK_BYTES", 5000)
+    monkeypatch.setattr("cardflow.llm.lookup.BUCKET_BYTES", 5000)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    grams = []
+    for text in texts:
+        t = ["<", "<", *split((text or "").lower()), None]
+        grams.append([tuple(t[k - 2:k + 1]) for k in range(2, len(t))])
+    held_out = [zlib.crc32(str(i).encode()) % 7 == 2 for i in range(len(texts))]
+    learnt = [g for i, doc in enumerate(grams) if not held_out[i] for g in doc]
+    counts = Counter(g[-n:] for g in learnt for n in (1, 2, 3))
+    contexts = Counter(g[-n:-1] for g in learnt for n in (2, 3))
+    size = len(learnt) + len({g[-1] for g in learnt}) + 1
+    rows = document_likelihood(spark, scratch).collect()
+    assert len(rows) == len(texts) and any(held_out)
+    for row in rows:
+        total = 0.0
+        for g in grams[row.doc_id]:
+            p = (counts[g[-1:]] + 1) / size
+            for n in (2, 3):
+                p = (counts[g[-n:]] + PRIOR * p) / (contexts[g[-n:-1]] + PRIOR)
+            total += math.log10(p)
+        assert (row.held_out, row.n_tokens, row.train_tokens) == (held_out[row.doc_id], len(grams[row.doc_id]), len(learnt))
+        assert abs(row.score - total) < 0.06 * row.n_tokens
+
+
 def test_mix_sources(docs, texts, nothing):
     rows = mix_sources(docs).collect()
     total = sum(len(split(t)) for t in texts)
