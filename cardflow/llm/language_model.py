@@ -21,8 +21,8 @@ from cardflow.llm.words import FOLD_CASE, mix, text_slices, word_hashes
 #: Weight of the shorter context's estimate, in observations.
 PRIOR = 100.0
 BEGIN, END = np.uint64(0x5D0C_0001), np.uint64(0x5D0C_0002)
-#: An n-gram's number: 36 bits of context, 20 of successor; the last byte is empty and not sent.
-_SUCCESSOR_BITS, _EMPTY_BITS = np.uint64(28), np.uint64(8)
+#: An n-gram's number: 32 bits of context, 32 of successor.
+_SUCCESSOR_BITS, _SUCCESSOR = np.uint64(32), np.uint64((1 << 32) - 1)
 #: Context counts travel as one byte, in steps of a sixth of a doubling.
 _COUNT_STEPS = 6
 _ASKED = "level int, bucket int, chunk long, keys binary, counts binary, shorter binary, context_counts binary"
@@ -51,12 +51,13 @@ class _Tokens:
         then the successor's id within that context.
 
         A frequent context is split in 16 by successor, so that its part of the trie stays small.
+        The id also holds the rest of the context's hash, which tells apart contexts that start alike.
         """
         word = self.row[self.at]
         context = word >> np.uint64(60)
         for k in range(1, level):
             context = mix(context * np.uint64(3) + self.row[self.at - k])
-        return context >> _SUCCESSOR_BITS << _SUCCESSOR_BITS | (word >> np.uint64(20) & np.uint64((1 << 20) - 1)) << _EMPTY_BITS
+        return context ^ (word >> np.uint64(20) & _SUCCESSOR)
 
 
 def _vocabulary(docs: DataFrame, buckets: int, learns: Callable, id_col: str, text_col: str) -> tuple[int, int]:
@@ -115,7 +116,7 @@ def _answer_level(asked: pa.Table, last: bool) -> pa.Table:
 
     Counts are only told if a further level needs them.
     """
-    parts = [unpack_sorted(k) << _EMPTY_BITS for k in asked["keys"].to_pylist()]
+    parts = [unpack_sorted(k) for k in asked["keys"].to_pylist()]
     keys = np.concatenate(parts)
     join = lambda name: np.concatenate([unpack(x) for x in asked[name].to_pylist()])
     order = np.argsort(keys)
@@ -125,9 +126,8 @@ def _answer_level(asked: pa.Table, last: bool) -> pa.Table:
     context = 2 ** (join("context_counts")[order[heads]] / _COUNT_STEPS) - 1
     code = quantise((counts + PRIOR * shorter) / (context + PRIOR))
     keys, seen = keys[order[heads]], counts > 0
-    ids = np.uint64((1 << 28) - 1)
-    trie = TrieLevel(keys[seen] >> _SUCCESSOR_BITS, keys[seen] & ids, code[seen], counts[seen])
-    found = [trie.find(k >> _SUCCESSOR_BITS, k & ids) for k in parts]
+    trie = TrieLevel(keys[seen] >> _SUCCESSOR_BITS, keys[seen] & _SUCCESSOR, code[seen], counts[seen])
+    found = [trie.find(k >> _SUCCESSOR_BITS, k & _SUCCESSOR) for k in parts]
     return table(_TOLD, asked["chunk"], asked["level"], asked["bucket"], [None] * len(asked),
                  [None if last else pack(c) for _, c in found], [c.tobytes() for c, _ in found])
 
@@ -166,7 +166,7 @@ def score_documents(docs: DataFrame, order: int = 2, learns: Callable[[int | Non
             full = np.flatnonzero(np.diff(cuts))
             part = lambda x: [pack(x[cuts[b]:cuts[b + 1]]) for b in full]
             return table(_ASKED, np.full(len(full), level), full, np.full(len(full), rows["chunk"][0].as_py()),
-                         [pack_sorted(keys[cuts[b]:cuts[b + 1]] >> _EMPTY_BITS) for b in full], part(counts), part(shorter), part(context))
+                         [pack_sorted(keys[cuts[b]:cuts[b + 1]]) for b in full], part(counts), part(shorter), part(context))
 
         return run
 

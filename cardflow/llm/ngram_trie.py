@@ -2,8 +2,8 @@
 
 A level holds contexts in ascending order, each with the range of its successors. Contexts
 and range starts only grow, so both are stored as Elias-Fano sequences: about two bits per
-entry plus the low bits. Successors have short ids that are unique within their context, and
-a probability of one byte.
+entry plus the low bits. Successors have ids of four bytes, hashes that tell them apart within
+their context (of a million, about 15 share theirs with another), and a probability of one byte.
 """
 
 from __future__ import annotations

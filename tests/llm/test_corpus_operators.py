@@ -10,13 +10,15 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardflow.llm.chat import chat_digests, escape, format_chats, unescape
 from cardflow.llm.decontaminate import find_benchmark_passages
-from cardflow.llm.language_model import PRIOR, score_documents
+from cardflow.llm.language_model import PRIOR, _Tokens, score_documents
 from cardflow.llm.mixing import mix_sources
 from cardflow.llm.queries import document_likelihood
 from cardflow.llm.repetition import apply_quality_rules
@@ -141,6 +143,15 @@ def test_document_likelihood(spark, docs, texts, scratch, monkeypatch):
         assert abs(row.score - total) < 0.06 * row.n_tokens
 
 
+@pytest.mark.parametrize("level", [2, 3])
+def test_successors_have_numbers_of_their_own(level):
+    text = " ".join(f"the w{i}" for i in range(100_000))
+    tokens = _Tokens(pa.table({"doc_id": [1], "text": [text]}), level, lambda _id: True)
+    after_the = tokens.ngrams(2)[1::2][:100_000]
+    assert len(np.unique(after_the)) == 100_000
+    assert len(np.unique(tokens.ngrams(level))) == len(set(zip(*(tokens.row[tokens.at - k].tolist() for k in range(level)))))
+
+
 def test_mix_sources(docs, texts, nothing):
     rows = mix_sources(docs).collect()
     total = sum(len(split(t)) for t in texts)
