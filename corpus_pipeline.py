@@ -17,25 +17,32 @@ from cardflow.llm.set_join import similar_groups
 from cardflow.llm.weak_quality import quality_score, train_quality
 from cardflow.session import fresh_dir
 
+#: Tells rows apart whose document id is null or repeated. Stored by the first stage, dropped by the third.
+ROW = "_row"
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts. Null and empty texts go."""
-    return docs.filter(quality_score(train_quality(docs), F.col("text")) >= MIN_QUALITY)
+    """Documents that the quality classifier accepts, each with a row key. Null and empty texts go."""
+    return (docs.filter(quality_score(train_quality(docs), F.col("text")) >= MIN_QUALITY)
+            .withColumn(ROW, F.monotonically_increasing_id()))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group similar by 0.8 in five-word shingles.
 
-    Documents without words or without an id stay. Rows that share an id stay or go together.
+    Documents without words stay. One without an id is kept only if its whole group has none.
     """
-    extra = similar_groups(docs, width=5, percent=80).filter("component_id <> doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    groups = similar_groups(docs, width=5, percent=80, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", ROW))
+    kept = groups.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
+    return docs.join(groups.join(kept, ROW, "left_anti"), ROW, "left_anti").select(docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any ten-word passage of a benchmark item."""
-    leaks = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.filter("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    leaks = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=ROW)
+    leaks = leaks.filter("n_hit > 0").select(F.col("doc_id").alias(ROW))
+    return docs.join(leaks, ROW, "left_anti").select(docs.columns).drop(ROW)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from cardflow.llm.substring_dedup import remove_repeats
 from cardflow.llm.token_files import read_token_ids, token_index, write_token_ids
 from cardflow.llm.toxicity import score_toxicity, train_toxicity
 from cardflow.llm.weak_quality import quality_score, train_quality
+from corpus_pipeline import STAGES
 
 SCHEMA = "doc_id long, text string, source string, chunk string"
 
@@ -215,3 +216,22 @@ def test_classifiers(spark, nothing):
     scored = mixed.select("doc_id", quality_score(train_quality(mixed), F.col("text")).alias("s")).collect()
     assert all((r.s >= 0.5) == (r.doc_id < 400) for r in scored)
     assert nothing.select(quality_score(train_quality(nothing), F.col("text"))).count() == 0
+
+
+def test_pipeline_with_null_and_repeated_ids(spark, scratch):
+    rng = random.Random(5)
+    words = [f"{a}{b}" for a in ("ka", "lo", "mi", "ru") for b in ("ten", "sol", "var", "dim", "pek")]
+    clean = [" ".join(rng.choices(words, k=60)) + "." for _ in range(400)]
+    junk = [t.upper().replace(" ", "!! ") if i % 2 else t.replace(" ", "### ") for i, t in enumerate(clean[:80])]
+    named, nameless, repeated, leaked, other, *clean = clean
+    special = [(None, named), (902, named), (901, named), (None, nameless), (None, nameless), (903, repeated), (903, repeated),
+               (None, leaked), (904, leaked + " more"), (904, other)]
+    rows = special + list(enumerate(clean + junk))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    spark.createDataFrame([(1, " ".join(leaked.split()[20:32]))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for i, (_, stage) in enumerate(STAGES[:3]):
+        stage(spark, docs, scratch).write.parquet(f"{scratch}/{i}")
+        docs = spark.read.parquet(f"{scratch}/{i}")
+    assert docs.columns == ["doc_id", "text"]
+    left = Counter(map(tuple, docs.collect()))
+    assert left == Counter([(901, named), (None, nameless), (903, repeated), (904, other), *enumerate(clean)])
