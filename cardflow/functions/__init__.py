@@ -6,6 +6,7 @@ from cardflow.functions.columns import (
     ieee_greater,
     offset_timestamp,
     planar_distance,
+    python_quoted,
     round_cents,
     split_tokens,
 )
@@ -21,6 +22,7 @@ __all__ = [
     "ieee_greater",
     "offset_timestamp",
     "planar_distance",
+    "python_quoted",
     "round_cents",
     "split_tokens",
     "keyed_normal",

@@ -50,3 +50,24 @@ def batch_start(ts="TX_DATETIME", seconds="TX_TIME_SECONDS") -> Column:
 def split_tokens(line) -> Column:
     """Split at every single space, keeping empty tokens: k spaces give k+1 tokens."""
     return F.split(_c(line), " ", -1)
+
+
+def python_quoted(text) -> Column:
+    """A string as a Python 3 literal: in single quotes, or in double quotes if it holds a
+    single but no double one. Backslashes, the enclosing quote and characters that do not
+    print are escaped; the space and all letters stay."""
+    t = _c(text)
+    quote = F.when(t.contains("'") & ~t.contains('"'), '"').otherwise("'")
+    unprintable = r"[\p{C}\p{Z}&&[^ ]]"
+
+    def escaped(c):
+        digits = F.lower(F.hex(F.ascii(c)))
+        code = F.when(F.length(digits) <= 2, F.concat(F.lit("\\x"), F.lpad(digits, 2, "0"))).when(
+            F.length(digits) <= 4, F.concat(F.lit("\\u"), F.lpad(digits, 4, "0"))).otherwise(
+            F.concat(F.lit("\\U"), F.lpad(digits, 8, "0")))
+        return (F.when((c == "\\") | (c == quote), F.concat(F.lit("\\"), c))
+                .when(c == "\t", "\\t").when(c == "\n", "\\n").when(c == "\r", "\\r")
+                .when(c.rlike(unprintable), code).otherwise(c))
+
+    inside = F.when(t.rlike(r"['\\]|" + unprintable), F.array_join(F.transform(F.split(t, ""), escaped), "")).otherwise(t)
+    return F.concat(quote, inside, quote)

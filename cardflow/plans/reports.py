@@ -171,11 +171,13 @@ FROM a
 """
 
 
-def profile_drift(spark: SparkSession, root: str, history_days: int = 75) -> DataFrame:
-    """Observed genuine spending and activity per customer beside its stored profile.
+def batch_days(tx: DataFrame) -> DataFrame:
+    """One row: the number of days covered by the batches of ``tx``, of any customer and label."""
+    return tx.select(batch_start().alias("batch_start"), "TX_TIME_DAYS").distinct().agg(F.count(F.lit(1)).alias("batch_days"))
 
-    ``history_days`` is the number of batch days the history covers (30 + 3 x 15).
-    """
+
+def profile_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Observed genuine spending and activity per customer beside its stored profile."""
     profiles = first_per_key(read_table(spark, root, "customer_profiles"), "CUSTOMER_ID", PROFILE_ORDER)
     genuine = (
         history(spark, root)
@@ -183,13 +185,13 @@ def profile_drift(spark: SparkSession, root: str, history_days: int = 75) -> Dat
         .groupBy("CUSTOMER_ID")
         .agg(F.count(F.lit(1)).alias("genuine_rows"), F.avg("TX_AMOUNT").alias("observed_mean"))
     )
-    return genuine.join(profiles, "CUSTOMER_ID").select(
+    return genuine.join(profiles, "CUSTOMER_ID").crossJoin(F.broadcast(batch_days(history(spark, root)))).select(
         "CUSTOMER_ID",
         "genuine_rows",
         "observed_mean",
         F.col("mean_amount").alias("profile_mean"),
         F.try_divide("observed_mean", "mean_amount").alias("amount_ratio"),
-        (F.col("genuine_rows") / F.lit(float(history_days))).alias("rows_per_day"),
+        (F.col("genuine_rows") / F.col("batch_days")).alias("rows_per_day"),
         F.col("mean_nb_tx_per_day").alias("profile_rate"),
     )
 
@@ -199,11 +201,13 @@ WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY CUSTOMER_ID
              x_customer_id, y_customer_id, mean_amount, std_amount, mean_nb_tx_per_day) AS rn
            FROM customer_profiles) WHERE rn = 1),
 g AS (SELECT CUSTOMER_ID, count(*)::BIGINT AS genuine_rows, avg(TX_AMOUNT) AS observed_mean
-      FROM tx_history WHERE TX_FRAUD = 0 GROUP BY CUSTOMER_ID)
+      FROM tx_history WHERE TX_FRAUD = 0 GROUP BY CUSTOMER_ID),
+d AS (SELECT count(*) AS batch_days FROM (SELECT DISTINCT
+        CAST(TX_DATETIME - TX_TIME_SECONDS * INTERVAL 1 SECOND AS DATE), TX_TIME_DAYS FROM tx_history))
 SELECT g.CUSTOMER_ID, genuine_rows, observed_mean, p.mean_amount AS profile_mean,
-       observed_mean / p.mean_amount AS amount_ratio, genuine_rows / 75.0 AS rows_per_day,
+       observed_mean / nullif(p.mean_amount, 0) AS amount_ratio, genuine_rows / batch_days AS rows_per_day,
        p.mean_nb_tx_per_day AS profile_rate
-FROM g JOIN p USING (CUSTOMER_ID)
+FROM g JOIN p USING (CUSTOMER_ID), d
 """
 
 

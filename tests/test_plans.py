@@ -4,6 +4,9 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from cardflow.operators.ranking import gap_free_ids
 from cardflow.plans import labelling, proximity, quality, reports, storage, text, watchlist
 
 
@@ -27,8 +30,7 @@ def test_no_python_in_the_hot_path(spark, sf0001, query):
     assert not [k for k in NO_PYTHON if k in plan]
 
 
-@pytest.mark.parametrize("query", [storage.number_history, labelling.label_batch, labelling.compromised_picks,
-                                   labelling.daily_compromise_draws])
+@pytest.mark.parametrize("query", [labelling.label_batch, labelling.compromised_picks, labelling.daily_compromise_draws])
 def test_ranking_windows_are_partitioned(spark, sf0001, query):
     plan = _plan(query(spark, sf0001))
     ranks = [line for line in plan.splitlines()
@@ -42,6 +44,14 @@ def test_ranking_windows_are_partitioned(spark, sf0001, query):
         assert "ASC" not in first and "DESC" not in first, line
 
 
+def test_numbering_deals_rows_by_range(spark):
+    """Rows that share a timestamp are numbered in several tasks."""
+    tx = spark.range(4000).selectExpr("TIMESTAMP_NTZ'2022-01-01 00:00:00' AS at", "id AS c")
+    numbered = gap_free_ids(tx, ["at", "c"], 5, "n").withColumn("task", F.spark_partition_id())
+    assert numbered.filter("n = c + 5").count() == 4000
+    assert numbered.select("task").distinct().count() > 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf0001):
     plan = _plan(quality.day_window_filter(spark, sf0001))
     assert "GreaterThanOrEqual(TX_TIME_DAYS,7)" in plan and "LessThan(TX_TIME_DAYS,21)" in plan

@@ -66,7 +66,7 @@ def test_word_count_job_round_trip(spark, scratch):
     got = {r.word: r["count"] for r in counts.collect()}
     assert got == {"sea": 1, "shells": 1, "": 2, "by\tthe": 1, "sea\r": 1, "Sea": 1, "é": 1}
     written = sorted(r.value for r in text.read_lines(spark, f"{scratch}/out/run-1").collect())
-    assert "('shells', 1)" in written and len(written) == len(got)
+    assert written == sorted(repr((word, count)) for word, count in got.items())
 
 
 def bag(df):
