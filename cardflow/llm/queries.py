@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.llm.decontaminate import find_benchmark_passages
+from cardflow.llm.exact_dedup import exact_duplicates
 from cardflow.llm.language_model import score_documents
 from cardflow.llm.mixing import mix_sources
+from cardflow.llm.ranked_search import rank_documents
 from cardflow.llm.repetition import apply_quality_rules
 from cardflow.llm.set_join import similar_groups
 from cardflow.llm.substring_dedup import remove_repeats
@@ -100,3 +102,13 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a weighted mix of all sources takes from each document."""
     return mix_sources(_table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def equal_documents(spark: SparkSession, root: str) -> DataFrame:
+    """For each document, the one that stays of all with the same text but for white space."""
+    return exact_duplicates(_table(spark, root, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=50)
