@@ -1,22 +1,25 @@
 """Mixing document sources to target weights by systematic sampling, in SQL functions only.
 
-Within a source every document expects the same number of copies. A running sum of those
-expectations, shifted by one random offset, crosses some whole numbers; a document is taken
-once for each number crossed at its place. Taking documents by falling size keeps a
-source's words within about one document of its target; of a few random offsets the one
-that comes nearest is used.
+Every document expects some number of copies. A running sum of those expectations within a
+source, shifted by one random offset, crosses some whole numbers; a document is taken once for
+each number crossed at its place. Most documents of a source expect the same. The few that are
+large next to the source's target expect a whole number, which no offset can change, and the
+rate of the others makes up for the difference.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WEIGHTS = (5, 2, 1)
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of one source and size are numbered in this many groups, so that many equal ones spread out.
-TIE_GROUPS = 256
-OFFSETS = 32
+TIE_GROUPS = 4096
+#: A document is large if it has more than 1 / LARGE of its source's target, and of the source's words / MOST_LARGE.
+LARGE, MOST_LARGE = 200, 1000
 
 
 def _targets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
@@ -45,25 +48,31 @@ def _targets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: flo
         "limit", F.coalesce(F.col("weight") * level, F.col("limit"))).alias("target"))
 
 
-def _crossed(before: Column, n: Column, rate: Column, offset: Column) -> Column:
-    """Whole numbers crossed by the ``n`` documents that come after ``before`` others."""
-    return (F.floor((before + n) * rate + offset) - F.floor(before * rate + offset)).cast("long")
-
-
-def _nearest_offset(sizes: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
-    """The plan with each source's copies per document and the random offset that suits it best.
+def _with_rates(plan: DataFrame, sizes: DataFrame, most: float, seed: int) -> DataFrame:
+    """The plan with each source's copies of its large documents, largest first, and the rate and offset of the others.
 
-    ``sizes`` says where the documents of one size begin and how many there are, which is
-    enough to tell what an offset would take.
+    Going through the large documents, each is taken as often as brings the words taken so far
+    nearest to their share. A source has fewer than ``MOST_LARGE`` of them.
     """
-    drawn = F.pmod(F.xxhash64("source", F.lit(seed), "draw"), F.lit(1 << 30)) / (1 << 30)
-    plan = plan.withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
-    tried = (plan.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(OFFSETS)))).withColumn("offset", drawn).alias("p")
-             .join(sizes.alias("s"), F.col("p.source").eqNullSafe(F.col("s.source")))
-             .groupBy("p.source", "offset", "target")
-             .agg(F.sum(F.col("size") * _crossed(F.col("size_start"), F.col("n"), F.col("rate"), F.col("offset"))).alias("taken")))
-    best = tried.groupBy("source").agg(F.min(F.struct(F.abs(F.col("taken") - F.col("target")), "offset"))["offset"].alias("offset"))
-    return plan.alias("p").join(best.alias("b"), F.col("p.source").eqNullSafe(F.col("b.source"))).select("p.*", "offset")
+    large = F.col("s.size") > F.greatest(F.col("p.target") / LARGE, F.col("p.source_size") / MOST_LARGE)
+    found = (plan.alias("p").join(sizes.alias("s"), F.col("p.source").eqNullSafe(F.col("s.source")) & large)
+             .groupBy("p.source").agg(F.flatten(F.reverse(F.array_sort(F.collect_list(F.array_repeat(F.col("s.size"), F.col("s.n").cast("int")))))).alias("large")))
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    start = F.struct(F.lit(0.0).alias("due"), F.array().cast("array<long>").alias("copies"))
+
+    def take(state, size):
+        due = state["due"] + F.col("rate") * size
+        copies = F.least(F.greatest(F.round(due / size), F.lit(0.0)), F.lit(math.floor(most))).cast("long")
+        return F.struct((due - copies * size).alias("due"), F.concat(state["copies"], F.array(copies)).alias("copies"))
+
+    taken = F.aggregate("large", start, take)
+    rest = F.col("source_size") - F.aggregate("large", F.lit(0).cast("long"), lambda a, x: a + x)
+    drawn = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
+    return (plan.alias("p").join(found.alias("f"), F.col("p.source").eqNullSafe(F.col("f.source")), "left")
+            .select("p.*", rate.alias("rate"), F.coalesce("large", F.array().cast("array<long>")).alias("large"))
+            .withColumn("taken", taken).withColumn("rest", rest)
+            .withColumn("rate", F.least(F.greatest(F.col("rate") + F.coalesce(F.try_divide("taken.due", "rest"), F.lit(0.0)), F.lit(0.0)), F.lit(most)))
+            .select("source", "source_size", "target", "rate", drawn.alias("offset"), F.col("taken.copies").alias("fixed")))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0,
@@ -88,15 +97,19 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     size_start = sizes.select("source", "size", "n", earlier(Window.partitionBy("source").orderBy(F.desc("size"))).alias("size_start"))
     tie_start = ties.select("source", "size", "tie", earlier(Window.partitionBy("source", "size").orderBy("tie")).alias("tie_start"))
     totals = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
-    plan = _nearest_offset(size_start, _targets(totals, weights, share, most), seed)
+    plan = _with_rates(_targets(totals, weights, share, most), sizes, most, seed)
 
     same = lambda a, b, *keys: [F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in keys]
     starts = (tie_start.alias("t").join(size_start.alias("s"), same("t", "s", "source", "size"))
               .join(plan.alias("p"), same("t", "p", "source"))
-              .select("t.source", "t.size", "t.tie", "source_size", "target", "rate", "offset",
+              .select("t.source", "t.size", "t.tie", "source_size", "target", "rate", "offset", "fixed",
                       (F.col("size_start") + F.col("tie_start")).alias("start")))
     before = F.col("start") - 1 + F.row_number().over(Window.partitionBy("r.source", "r.size", "r.tie").orderBy("doc_id"))
+    # Large documents come first, and expect whole numbers.
+    place = F.col("before") - F.size("fixed")
+    copies = F.when(place < 0, F.get("fixed", F.col("before").cast("int"))).otherwise(
+        F.floor((place + 1) * F.col("rate") + F.col("offset")) - F.floor(place * F.col("rate") + F.col("offset")))
     return (rows.alias("r").join(starts.alias("b"), same("r", "b", "source", "size", "tie"))
-            .select("doc_id", "r.source", "r.size", "source_size", "target", "rate", "offset", before.alias("before"))
-            .withColumn("copies", _crossed(F.col("before"), F.lit(1), F.col("rate"), F.col("offset")))
+            .select("doc_id", "r.source", "r.size", "source_size", "target", "rate", "offset", "fixed", before.alias("before"))
+            .withColumn("copies", copies.cast("long"))
             .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")))

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,10 +124,10 @@ def _candidates_of(chunks: Chunks, originals: DataFrame, width: int, percent: in
     return chunks.with_answers(originals.unionByName(shared, allowMissingColumns=True), choose, schema)
 
 
-@F.pandas_udf(LongType())
-def _overlap(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([len(np.intersect1d(unpack_sorted(x), unpack_sorted(y), assume_unique=True))
-                      for x, y in zip(a, b, strict=True)], dtype="int64")
+@F.arrow_udf(LongType())
+def _overlap(a: pa.Array, b: pa.Array) -> pa.Array:
+    return pa.array([len(np.intersect1d(unpack_sorted(x.as_py()), unpack_sorted(y.as_py()), assume_unique=True))
+                     for x, y in zip(a, b, strict=True)], pa.int64())
 
 
 def _may_link(percent: int):
@@ -150,7 +149,8 @@ def _links_in_blocks(apart: DataFrame, members: DataFrame, sets: DataFrame, perc
     """Similar pairs of an ``apart`` document and a member under the same lead.
 
     Both sides are dealt into blocks of some hundred documents, and each pair of blocks is
-    compared in one call that returns only its links.
+    compared in one call. It returns only links that join something new, since groups are all
+    that is asked for.
     """
     blocks = lambda rows, name: rows.groupBy("lead").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).alias(name))
     plan = blocks(apart, "rows").join(blocks(members, "columns"), "lead")
@@ -176,12 +176,15 @@ def _links_in_blocks(apart: DataFrame, members: DataFrame, sets: DataFrame, perc
             ids, sizes, matches = (ys[c].to_numpy() for c in ("doc_id", "n", "matches"))
             prefixes = by_token([np.array(p, np.int64) for p in ys["prefix"].to_pylist()])
             whole = by_token([unpack_sorted(x) for x in ys["shared"].to_pylist()])
+            group = np.arange(len(ys))
             for x in xs.to_pylist():
                 asked = common(np.array(x["prefix"], np.int64), *prefixes, len(ys)) >= np.minimum(matches, x["matches"])
                 if asked.any():
                     both = common(unpack_sorted(x["shared"]), *whole, len(ys))
                     linked = asked & ((100 + percent) * both >= percent * (sizes + x["n"])) & (ids != x["doc_id"])
-                    found += [(x["doc_id"], y) for y in ids[linked].tolist()]
+                    joined, first = np.unique(group[linked], return_index=True)
+                    found += [(x["doc_id"], y) for y in ids[linked][first].tolist()]
+                    group[np.isin(group, joined)] = joined[0] if len(joined) else 0
         return table("x long, y long", *(zip(*found, strict=True) if found else ([], [])))
 
     # New names set the two sides apart, which come from the same tables.

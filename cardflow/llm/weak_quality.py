@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +22,8 @@ from cardflow.llm.lookup import table
 from cardflow.llm.words import mix, text_of, text_slices, word_hashes
 
 BITS = 16
+#: Text read at a time; its measures take many times as much memory.
+SLICE_BYTES = 512 << 10
 #: Documents that the scorer is trained on, at most. They are chosen by a hash of their text.
 TRAINING_DOCS = 12_000
 
@@ -150,7 +151,7 @@ def train_quality(docs: DataFrame, most_docs: int = TRAINING_DOCS, text_col: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, SLICE_BYTES):
                 read = _read(part["text"].to_pylist())
                 patterns, times = np.unique(read.votes @ powers, return_counts=True)
                 yield from table(schema, patterns, times, [None] * len(patterns)).to_batches()
@@ -161,14 +162,14 @@ def train_quality(docs: DataFrame, most_docs: int = TRAINING_DOCS, text_col: str
                 yield from table(schema, (read.votes @ powers)[chosen], np.zeros(len(chosen), np.int64), packed).to_batches()
 
     rows = texts.mapInArrow(run, schema).groupBy("pattern", "features").agg(F.sum("times").alias("times"), F.count(F.lit(1)).alias("rows"))
-    found = rows.toPandas()
-    if not len(found):
+    found = rows.toArrow().to_pylist()
+    if not found:
         return train_ftrl([], BITS)
-    counted = found[found.features.isna()]
-    votes = counted.pattern.to_numpy()[:, None] // powers % 3
-    good = dict(zip(counted.pattern, label_model(votes, counted.times.to_numpy()), strict=True))
-    taught = found[found.features.notna()].sort_values(["pattern", "features"])
-    examples = [(np.frombuffer(f, np.int32), good[p]) for p, f in zip(taught.pattern, taught.features, strict=True)]
+    counted = {r["pattern"]: r["times"] for r in found if r["features"] is None}
+    votes = np.array(list(counted))[:, None] // powers % 3
+    good = dict(zip(counted, label_model(votes, np.array(list(counted.values()))), strict=True))
+    taught = sorted((r["pattern"], bytes(r["features"])) for r in found if r["features"] is not None)
+    examples = [(np.frombuffer(features, np.int32), good[pattern]) for pattern, features in taught]
     np.random.default_rng(0).shuffle(examples)
     return train_ftrl(examples, BITS)
 
@@ -176,15 +177,14 @@ def train_quality(docs: DataFrame, most_docs: int = TRAINING_DOCS, text_col: str
 def quality_score(model: LinearModel, text: Column) -> Column:
     """Probability that a text is of good quality; null and empty texts score 0."""
 
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights = model.dense()
         for texts in batches:
-            out = []
-            for part in text_slices(pa.record_batch([pa.array(texts, pa.string())], ["text"])):
+            out = [np.empty(0)]
+            for part in text_slices(pa.record_batch([texts], ["text"]), SLICE_BYTES):
                 read = _read(part["text"].to_pylist())
                 filled = np.bincount(read.owner, minlength=len(part)) > 0
                 out.append(np.where(filled, model.score(weights, read.features, read.owner, len(part)), 0.0))
-            yield pd.Series(np.concatenate(out) if out else [], dtype="float64")
+            yield pa.array(np.concatenate(out))
 
-    score.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(score, DoubleType())(text.cast("string"))
+    return F.arrow_udf(score, DoubleType())(text.cast("string"))

@@ -160,12 +160,37 @@ def test_mix_sources(docs, texts, nothing):
     assert sum(t for t, _ in targets.values()) == pytest.approx(1.5 * total)
     for source, (target, size) in targets.items():
         taken = sum(r.taken for r in rows if r.source == source)
-        assert target <= 2 * size and abs(taken - target) <= 600
+        assert target <= 2 * size and abs(taken - target) <= 0.02 * target
     assert all(0 <= r.copies <= 2 for r in rows) and len(rows) == len(texts)
     assert {r.doc_id: r.copies for r in rows} == {r.doc_id: r.copies for r in mix_sources(docs.repartition(7)).collect()}
     assert mix_sources(nothing).count() == 0
 
 
+def test_mix_equals_systematic_sampling(spark):
+    """Large documents go by their share of the words so far; the others by one running sum."""
+    rng = random.Random(9)
+    sizes = [rng.randrange(1, 40) for _ in range(600)] + [900, 900, 700, 0, 0]
+    docs = spark.createDataFrame([(i, "w " * n, "ab"[i % 2]) for i, n in enumerate(sizes)], "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in mix_sources(docs, seed=3).collect()}
+    ties = {r[0]: r[1] for r in docs.select("doc_id", F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(4096))).collect()}
+    offsets = {r[0]: r[1] / (1 << 30) for r in docs.select("source", F.pmod(F.xxhash64("source", F.lit(3)), F.lit(1 << 30))).distinct().collect()}
+    for source in "ab":
+        order = sorted((i for i in got if got[i].source == source), key=lambda i: (-sizes[i], ties[i], i))
+        target, total = got[order[0]].target, sum(sizes[i] for i in order)
+        large = [i for i in order if sizes[i] > max(target / 200, total / 1000)]
+        due, expected = 0.0, {}
+        for i in large:
+            due += target / total * sizes[i]
+            expected[i] = min(max(math.floor(due / sizes[i] + 0.5), 0), 2)
+            due -= expected[i] * sizes[i]
+        others = order[len(large):]
+        rate = min(max(target / total + due / sum(sizes[i] for i in others), 0), 2)
+        for place, i in enumerate(others):
+            expected[i] = math.floor((place + 1) * rate + offsets[source]) - math.floor(place * rate + offsets[source])
+        assert 0 < len(large) < len(order) and {i: got[i].copies for i in order} == expected
+        assert abs(sum(got[i].taken for i in order) - target) < 0.01 * target
+
+
 def test_repetition_rules(docs, texts, nothing):
     found = {r.doc_id: r for r in apply_quality_rules(docs).collect()}
     loop = found[texts.index("a b " * 300)]
@@ -227,11 +252,20 @@ def test_pipeline_with_null_and_repeated_ids(spark, scratch):
     special = [(None, named), (902, named), (901, named), (None, nameless), (None, nameless), (903, repeated), (903, repeated),
                (None, leaked), (904, leaked + " more"), (904, other)]
     rows = special + list(enumerate(clean + junk))
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    docs = spark.createDataFrame([(*r, "one") for r in rows], "doc_id long, text string, source string").repartition(3)
     spark.createDataFrame([(1, " ".join(leaked.split()[20:32]))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
-    for i, (_, stage) in enumerate(STAGES[:3]):
+    results = []
+    for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, scratch).write.parquet(f"{scratch}/{i}")
         docs = spark.read.parquet(f"{scratch}/{i}")
-    assert docs.columns == ["doc_id", "text"]
-    left = Counter(map(tuple, docs.collect()))
+        results.append(docs)
+    left = Counter(map(tuple, results[2].select("doc_id", "text").collect()))
     assert left == Counter([(901, named), (None, nameless), (903, repeated), (904, other), *enumerate(clean)])
+    # One source shares 150% of its words, so each document is taken once or twice.
+    mixed = Counter(map(tuple, results[3].select("doc_id", "text").collect()))
+    assert results[3].columns == ["doc_id", "text", "source"]
+    assert mixed.keys() == left.keys() and set(mixed.values()) == {1, 2}
+    assert mixed.total() == pytest.approx(1.5 * left.total(), rel=0.01)
+    stored = results[4].orderBy("start").collect()
+    assert Counter(r.doc_id for r in stored) == Counter({i: n for (i, _), n in mixed.items()})
+    assert [r.start for r in stored[1:]] == [r.start + r.n_tokens for r in stored[:-1]]
