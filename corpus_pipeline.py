@@ -17,14 +17,18 @@ from cardflow.llm.set_join import similar_groups
 from cardflow.llm.weak_quality import quality_score, train_quality
 from cardflow.session import fresh_dir
 
-#: Tells rows apart whose document id is null or repeated. Stored by the first stage, dropped by the third.
-ROW = "_row"
+#: Tells rows apart whose document id is null or repeated. Stored by the first stage, dropped by the fourth.
+ROW = "_corpus_row"
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, unless an earlier stage has given them one."""
+    return docs if ROW in docs.columns else docs.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts, each with a row key. Null and empty texts go."""
-    return (docs.filter(quality_score(train_quality(docs), F.col("text")) >= MIN_QUALITY)
-            .withColumn(ROW, F.monotonically_increasing_id()))
+    return with_row_key(docs.filter(quality_score(train_quality(docs), F.col("text")) >= MIN_QUALITY))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,6 +36,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Documents without words stay. One without an id is kept only if its whole group has none.
     """
+    docs = with_row_key(docs)
     groups = similar_groups(docs, width=5, percent=80, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", ROW))
     kept = groups.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
@@ -40,16 +45,18 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any ten-word passage of a benchmark item."""
+    docs = with_row_key(docs)
     leaks = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=ROW)
     leaks = leaks.filter("n_hit > 0").select(F.col("doc_id").alias(ROW))
-    return docs.join(leaks, ROW, "left_anti").select(docs.columns).drop(ROW)
+    return docs.join(leaks, ROW, "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix takes it; some not at all, some twice."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
-    return (docs.alias("d").join(copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")))
-            .select("d.*", F.explode(F.sequence(F.lit(1).cast("long"), "c.copies")).alias("_copy")).select(docs.columns))
+    docs = with_row_key(docs)
+    copies = mix_sources(docs, id_col=ROW).select(F.col("doc_id").alias(ROW), "copies").filter("copies > 0")
+    return (docs.join(copies, ROW).select("*", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("_copy"))
+            .select([c for c in docs.columns if c != ROW]))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
