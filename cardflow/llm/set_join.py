@@ -28,11 +28,12 @@ MOST_MATCHES = 8
 CHECK_COST = 20
 #: Documents that are compared with as many others at once.
 BLOCK_DOCS = 256
+#: Shingles are counted by 64 bits. When sets are compared, 48 bits tell them apart.
 _KEY_BITS = np.uint64(16)
 
 
 def shingle_sets(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each text (48 bits each) and the text each belongs to, in order.
+    """Distinct shingles of each text and the text each belongs to, in order.
 
     A text of fewer than ``width`` words has one shingle, the whole of it.
     """
@@ -45,7 +46,6 @@ def shingle_sets(texts: list[str | None], width: int) -> tuple[np.ndarray, np.nd
         for k in range(n):
             whole = mix(whole + hashes[offsets[short] + k])
         keys, owner = np.concatenate((keys, whole)), np.concatenate((owner, short))
-    keys >>= _KEY_BITS
     order = np.argsort(keys, kind="stable")
     again = (np.diff(keys[order]) == 0) & (np.diff(owner[order]) == 0)
     first = np.ones(len(keys), bool)
@@ -97,7 +97,8 @@ def _candidates_of(chunks: Chunks, originals: DataFrame, width: int, percent: in
     def sets(docs: pa.Table, wanted: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ids, rows = np.unique(docs["doc_id"].to_numpy(), return_index=True)
         chosen = np.isin(ids, wanted.drop_null().to_numpy())
-        return ids[chosen], *shingle_sets(docs["text"].take(pa.array(rows[chosen])).to_pylist(), width)
+        keys, owner = shingle_sets(docs["text"].take(pa.array(rows[chosen])).to_pylist(), width)
+        return ids[chosen], keys >> _KEY_BITS, owner
 
     def ask(docs: pa.Table, found: pa.Table) -> pa.Table:
         _, keys, _ = sets(docs, found["doc_id"])
