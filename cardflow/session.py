@@ -48,6 +48,18 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def delete_made_here(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running job itself has made, and nothing else."""
+    fs, at = hadoop_path(spark, path)
+    fs.delete(at, True)
+
+
 def checkpointed(df, eager: bool = True):
     """Cut a long lineage by writing ``df`` to the reliable checkpoint folder."""
     work_root(df.sparkSession)
@@ -76,14 +88,16 @@ def bucketed(df, *keys: str):
 
     Unlike a checkpoint, a bucketed table keeps its hash layout when read, so joins on
     ``keys`` in later steps shuffle only the other side. Loops that join a large fixed table
-    against a changing one use this to move the fixed table once. The table leaves the
-    catalog, and its files the warehouse, at the end; results must be stored by then.
+    against a changing one use this to move the fixed table once. Its files lie in the shared
+    work folder. They and the catalog entry go at the end; results must be stored by then.
     """
     spark = df.sparkSession
     name = f"cardflow_bucketed_{uuid.uuid4().hex}"
+    path = fresh_dir(spark, "bucketed")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     try:
-        df.write.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name)
+        df.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(name)
         yield spark.table(name)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+        delete_made_here(spark, path)

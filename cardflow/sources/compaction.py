@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardflow.session import checkpointed
+from cardflow.session import checkpointed, delete_made_here, hadoop_path
 from cardflow.sources.tables import parquet_scan
 
 FILE_BYTES = 128 << 20
@@ -40,11 +40,6 @@ def _loose_files(spark: SparkSession, path: str, partition: str, file_bytes: int
     return files.select(partition, "file", (F.dense_rank().over(Window.orderBy(partition, "part")) - 1).alias("_piece"))
 
 
-def _hadoop(spark: SparkSession, path: str):
-    at = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
-
-
 def _same(left: str, right: str, *keys: str):
     return [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys]
 
@@ -91,11 +86,11 @@ def _lost(spark: SparkSession, copy: str, path: str, partition: str, schema: Str
 
 def finish_stopped_runs(spark: SparkSession, path: str, partition: str, schema: StructType | None = None) -> None:
     """Complete every replacement that an earlier run began. Copies of other runs are not deleted."""
-    fs, _ = _hadoop(spark, path)
-    complete = fs.globStatus(_hadoop(spark, f"{path}/{COPIES}/*/rows/_SUCCESS")[1]) or []
+    fs, _ = hadoop_path(spark, path)
+    complete = fs.globStatus(hadoop_path(spark, f"{path}/{COPIES}/*/rows/_SUCCESS")[1]) or []
     for status in complete:
         copy = status.getPath().getParent().getParent().toString()
-        if not fs.exists(_hadoop(spark, f"{copy}/done/_SUCCESS")[1]):
+        if not fs.exists(hadoop_path(spark, f"{copy}/done/_SUCCESS")[1]):
             replace_small_files(_lost(spark, copy, path, partition, schema), path, partition)
             spark.range(0).write.mode("overwrite").parquet(f"{copy}/done")
 
@@ -112,5 +107,4 @@ def merge_small_files(spark: SparkSession, path: str, partition: str, schema: St
     copy = copy_small_files(spark, path, partition, schema, file_bytes)
     if copy:
         replace_small_files(spark.read.parquet(f"{copy}/rows"), path, partition)
-        fs, made_here = _hadoop(spark, copy)
-        fs.delete(made_here, True)
+        delete_made_here(spark, copy)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from cardflow import schemas
 from cardflow.functions.columns import batch_start, python_quoted
 from cardflow.functions.keyed_random import keyed_uniform
-from cardflow.operators.running import running_totals
-from cardflow.plans import incoming, investigation, profiles, reports, storage
+from cardflow.operators.running import running_totals, with_previous
+from cardflow.plans import incoming, investigation, profiles, recovery, reports, storage
 from cardflow.plans.expansion import expand, linked_profiles
 from cardflow.sources import compaction
 from cardflow.sources.sinks import parquet_append
@@ -25,6 +25,9 @@ CASES = [
     (profiles.fit_customer_profiles, profiles.FIT_CUSTOMER_PROFILES_SQL),
     (profiles.complete_customer_profiles, profiles.COMPLETE_CUSTOMER_PROFILES_SQL),
     (storage.relabel_history, storage.RELABEL_HISTORY_SQL),
+    (investigation.cloned_cards, investigation.CLONED_CARDS_SQL),
+    (investigation.extend_watchlist, investigation.EXTEND_WATCHLIST_SQL),
+    (recovery.recover_quarantine, recovery.RECOVER_QUARANTINE_SQL),
 ]
 
 
@@ -162,6 +165,45 @@ def test_exposure_span_has_exact_edges(spark):
         assert {r[0]: tuple(r)[1:] for r in investigation.purchase_points(tx).collect()} == expected
 
 
+# --- copied cards, unreported fraud
+
+def test_previous_row_crosses_ranges(spark):
+    rows = spark.range(500).selectExpr("id % 3 AS g", "id AS v").filter("g > 0 OR v = 0").repartition(6)
+    got = {(r.g, r.v): r.previous and r.previous.v for r in with_previous(rows, "g", ["v"], ["v"]).collect()}
+    assert got == {(v % 3, v): v - 3 if v >= 3 else None for v in range(500) if v % 3 or v == 0}
+
+
+def test_new_entries_cover_open_fraud_once(spark, data_dir, scratch):
+    day = lambda n: dt.datetime(2022, 1, 1, 5) + dt.timedelta(days=n)
+    tx = transactions(spark, [(1, 7, day(n), 5.0, 3) for n in (0, 0, 13, 14, 30)] + [(2, 8, day(n), 5.0, 2) for n in (0, 27, 28)] + [(3, 9, day(1), 5.0, 1)])
+    known = spark.createDataFrame([(4, "terminal", None, 8, dt.date(2021, 12, 5), None)], schemas.WATCHLIST)
+    known.write.parquet(f"{scratch}/watchlist.parquet")
+    found = investigation.extend_stored_watchlist(spark, f"{scratch}/watchlist.parquet", tx)
+    expected = {("customer", 1, 0): 3, ("customer", 1, 14): 1, ("customer", 1, 30): 1, ("terminal", 8, 27): 2}
+    assert {(r.entity_type, r.entity_id, (r.start_date - day(0).date()).days): r.fraud_rows for r in found.collect()} == expected
+    stored = spark.read.schema(schemas.WATCHLIST).parquet(f"{scratch}/watchlist.parquet")
+    assert sorted(r.watch_id for r in stored.collect()) == [4, 5, 6, 7, 8]
+    assert investigation.unreported_fraud(tx, stored).count() == 0
+
+
+# --- rejected rows
+
+def test_recovery_can_be_repeated(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    recovery.ingest_tx_batch(spark, root, scratch)
+    read_table(spark, root, "customer_profiles").write.parquet(f"{scratch}/customer_profiles.parquet")
+    tables = lambda: {t: bag(spark.read.parquet(f"{scratch}/{t}.parquet")) for t in ("tx_history", "tx_quarantine", "customer_profiles")}
+    before = tables()
+    recovered = recovery.recover_quarantine(spark, root, scratch)
+    after = tables()
+    assert after["tx_history"].total() == before["tx_history"].total() + recovered.count()
+    assert after["tx_quarantine"] < before["tx_quarantine"]
+    profiles_ = spark.read.parquet(f"{scratch}/customer_profiles.parquet")
+    assert recovered.join(profiles_, "CUSTOMER_ID", "left_anti").count() == 0
+    again = bag(recovery.recover_quarantine(spark, root, scratch))
+    assert again == bag(recovered) and tables() == after
+
+
 # --- profiles
 
 def test_fitted_profiles_feed_the_expansion(spark, data_dir, scratch):

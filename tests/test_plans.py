@@ -1,13 +1,16 @@
 """Physical-plan checks: the shapes that keep queries scalable."""
 
+import os
 import re
 
 import pytest
 
 from pyspark.sql import functions as F
 
+from cardflow.operators.extension import map_with_lookup
 from cardflow.operators.ranking import gap_free_ids
-from cardflow.plans import labelling, proximity, quality, reports, storage, text, watchlist
+from cardflow.plans import expansion, labelling, proximity, quality, reports, storage, text, watchlist
+from cardflow.session import bucketed, work_root
 
 
 def _plan(df) -> str:
@@ -62,3 +65,29 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
 def test_daily_draws_cut_before_the_shuffle(spark, sf0001):
     plan = _plan(labelling.daily_compromise_draws(spark, sf0001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_terminal_lists_are_not_copied_into_candidates(spark, sf0001):
+    """Terminals are drawn below the generator, where a customer is still one row."""
+    plan = _plan(expansion.expand_profiles(spark, sf0001)).split("Generate")[0]
+    assert "TERMINAL_ID" in plan and "available_terminals" not in plan
+
+
+def test_crowded_cells_are_split(spark):
+    """Every block of a crowded key gets the key's side rows, and each row is computed once."""
+    rows = spark.range(3000).selectExpr("IF(id < 2900, 1L, NULL) AS k", "id AS v", "'x' AS extra")
+    side = spark.createDataFrame([(1, 5), (1, 6), (None, 7), (2, 9)], "k long, w long")
+
+    def total(rows, side):
+        return rows.assign(total=side["w"].sum(), together=len(rows))[["v", "total", "together"]]
+
+    got = map_with_lookup(rows, side, ["k"], total, "v long, total long, together long", block_rows=100).collect()
+    assert sorted((r.v, r.total) for r in got) == [(v, 11 if v < 2900 else 7) for v in range(3000)]
+    assert max(r.together for r in got) < 200
+
+
+def test_bucketed_table_lies_in_the_shared_folder_and_goes(spark):
+    with bucketed(spark.range(50), "id") as table:
+        files = table.inputFiles()
+        assert table.count() == 50 and all(work_root(spark).removeprefix("file:") in f for f in files)
+    assert not any(os.path.exists(f.removeprefix("file:").replace("///", "/")) for f in files)
