@@ -57,12 +57,12 @@ def _shingles(words: np.ndarray) -> np.ndarray:
 
 
 def _over_texts(docs: DataFrame, look: Callable, schema: str) -> DataFrame:
-    """Apply ``look(ids, hashes, offsets)`` to slices of the documents."""
+    """Apply ``look(rows, hashes, offsets)`` to slices of the documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                yield look(part["doc_id"], *word_hashes(part["text"].to_pylist(), LETTERS_AND_DIGITS))
+                yield look(part, *word_hashes(part["text"].to_pylist(), LETTERS_AND_DIGITS))
 
     return docs.mapInArrow(run, schema)
 
@@ -71,7 +71,7 @@ def _counts(docs: DataFrame, keys: dict[int, np.ndarray]) -> dict[int, np.ndarra
     """How often each of the sorted shingles ``keys[width]`` occurs in all documents."""
     shared = docs.sparkSession.sparkContext.broadcast(keys)
 
-    def look(_ids, hashes, offsets):
+    def look(_rows, hashes, offsets):
         out = []
         for width, wanted in shared.value.items():
             runs, _ = windows(hashes, offsets, width)
@@ -116,10 +116,10 @@ def _prefixes(docs: DataFrame, block: list) -> list[tuple[int, int, np.ndarray,
 
 
 def _match(docs: DataFrame, prefixes: list) -> DataFrame:
-    """Where the runs occur: (doc_id, n_words, spans, runs); spans are disjoint word ranges."""
+    """Where the runs occur: (row, doc_id, n_words, spans, runs); spans are disjoint word ranges."""
     shared = docs.sparkSession.sparkContext.broadcast(prefixes)
 
-    def look(ids, hashes, offsets):
+    def look(rows, hashes, offsets):
         hits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
         for size, width, rare, place, run in shared.value:
             probes, at = windows(hashes, offsets, width)
@@ -140,8 +140,8 @@ def _match(docs: DataFrame, prefixes: list) -> DataFrame:
         covered = np.concatenate(([0], np.cumsum(edges)[:-1] > 0, [0])).astype(np.int8)
         doc, spans, found = text_of(start, offsets), [], []
         order = np.argsort(doc, kind="stable")
-        ends = np.searchsorted(doc[order], np.arange(len(ids) + 1))
-        for i in range(len(ids)):
+        ends = np.searchsorted(doc[order], np.arange(len(rows) + 1))
+        for i in range(len(rows)):
             if ends[i] == ends[i + 1]:
                 spans.append([])
                 found.append([])
@@ -151,10 +151,10 @@ def _match(docs: DataFrame, prefixes: list) -> DataFrame:
             spans.append([{"lo": int(a), "hi": int(b)} for a, b in zip(edge[::2], edge[1::2], strict=True)])
             found.append(np.unique(run[order[ends[i]:ends[i + 1]]]).view(np.int64))
         return pa.record_batch(
-            [ids, pa.array(np.diff(offsets)), pa.array(spans, pa.list_(pa.struct([("lo", pa.int64()), ("hi", pa.int64())]))),
-             pa.array(found, pa.list_(pa.int64()))], ["doc_id", "n_words", "spans", "runs"])
+            [rows["row"], rows["doc_id"], pa.array(np.diff(offsets)), pa.array(spans, pa.list_(pa.struct([("lo", pa.int64()), ("hi", pa.int64())]))),
+             pa.array(found, pa.list_(pa.int64()))], ["row", "doc_id", "n_words", "spans", "runs"])
 
-    return _over_texts(docs, look, "doc_id long, n_words long, spans array<struct<lo:long,hi:long>>, runs array<long>")
+    return _over_texts(docs, look, "row long, doc_id long, n_words long, spans array<struct<lo:long,hi:long>>, runs array<long>")
 
 
 #: Words covered by ranges that may overlap.
@@ -168,25 +168,27 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, width: int = 10,
 
     Words are letters and digits (all non-ASCII characters count as letters), A-Z folded to
     lower case. A passage is any run of ``width`` words of an item, or the whole of a
-    shorter one. Returns one row per document id: doc_id, n_words, n_hit (words inside any
+    shorter one. Returns one row per input row: doc_id, n_words, n_hit (words inside any
     passage), ``spans`` (word ranges of the passages) and ``items`` (sorted distinct item ids
     as strings). Null and empty texts have no words; items without words or without an id
-    name nothing. Rows under one document id count as copies of one document. An empty
-    benchmark or document table is fine; other columns are ignored.
+    name nothing. Rows under one or no document id are looked at one by one. An empty
+    benchmark or document table is fine; other columns are ignored. ``docs`` is read several
+    times and must give its rows in the same order, as stored tables do.
     """
     runs = checkpointed(_item_runs(items, width, item_id_col, item_text_col))
     distinct = runs.dropDuplicates(["run", "size"]).select("run", "size", "words")
     blocks = max(1, -(-distinct.count() // BLOCK_RUNS))
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
+                       F.monotonically_increasing_id().alias("row"))
     passes = []
     for block in range(blocks):
         rows = distinct.filter(F.pmod(F.xxhash64("run"), F.lit(blocks)) == block).collect()
         passes.append(_match(docs, _prefixes(docs, rows) if rows else []))
-    found = checkpointed(reduce(DataFrame.union, passes).groupBy("doc_id").agg(
+    found = checkpointed(reduce(DataFrame.union, passes).groupBy("row", "doc_id").agg(
         F.max("n_words").alias("n_words"), F.flatten(F.collect_set("spans")).alias("spans"),
         F.array_distinct(F.flatten(F.collect_set("runs"))).alias("runs")))
-    named = (found.select("doc_id", F.explode("runs").alias("run")).join(runs.select("run", "item").distinct(), "run")
-             .filter("doc_id is not null").groupBy("doc_id").agg(F.array_sort(F.collect_set("item")).alias("items")))
-    return found.join(named, "doc_id", "left").select(
+    named = (found.select("row", F.explode("runs").alias("run")).join(runs.select("run", "item").distinct(), "run")
+             .groupBy("row").agg(F.array_sort(F.collect_set("item")).alias("items")))
+    return found.join(named, "row", "left").select(
         "doc_id", "n_words", F.expr(_COVERED).alias("n_hit"), "spans",
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))

@@ -171,17 +171,22 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = 0
         for batch in batches:
             ids = batch["ids"]
             data, cuts = ids.values.to_numpy().astype("<u4", copy=False), ids.offsets.to_numpy()
             sums = [zlib.crc32(data[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.record_batch([batch["file"], batch["doc_id"], pa.array(np.diff(cuts).astype(np.int64)), pa.array(sums, pa.int64())],
-                                  ["file", "doc_id", "n_tokens", "ids_crc32"])
-
-    docs = read_token_ids(spark, path).select(F.input_file_name().alias("file"), "doc_id", "ids").mapInArrow(
-        measure, "file string, doc_id long, n_tokens long, ids_crc32 long")
+            places = pa.array(np.arange(place, place := place + len(batch)))
+            yield pa.record_batch([batch["file"], batch["part"], places, batch["doc_id"],
+                                   pa.array(np.diff(cuts).astype(np.int64)), pa.array(sums, pa.int64())],
+                                  ["file", "part", "place", "doc_id", "n_tokens", "ids_crc32"])
+
+    # A part of a file is read in order, so that rows under one id keep the places they have there.
+    docs = read_token_ids(spark, path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"), "doc_id", "ids").mapInArrow(
+        measure, "file string, part long, place long, doc_id long, n_tokens long, ids_crc32 long")
     docs = checkpointed(docs)
-    in_file = Window.partitionBy("file").orderBy("doc_id", "n_tokens", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("file").orderBy("part", "place").rowsBetween(Window.unboundedPreceding, -1)
     docs = docs.withColumn("before", F.coalesce(F.sum("n_tokens").over(in_file), F.lit(0)))
     # Files follow each other in id order; there is one row per file here.
     files = docs.groupBy("file").agg(F.min("doc_id").alias("low"), F.sum("n_tokens").alias("n"))

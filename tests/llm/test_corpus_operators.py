@@ -7,6 +7,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -102,6 +103,38 @@ def test_benchmark_passages(spark, docs, texts, nothing):
     assert find_benchmark_passages(docs, items.limit(0)).filter("n_hit > 0").count() == 0
 
 
+def test_benchmark_passages_equal_brute_force(spark, monkeypatch):
+    """Short and long items, in several blocks, against documents with null and repeated ids."""
+    monkeypatch.setattr("cardflow.llm.decontaminate.BLOCK_RUNS", 60)
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(60)] + ["É", "A1"]
+    items = [(f"i{n:02}", " ".join(rng.choices(words, k=rng.choice([1, 3, 9, 10, 14, 30])))) for n in range(30)] + [("none", None), ("i00", "w1 w2")]
+    rows = []
+    for n in range(120):
+        text = rng.choices(words, k=rng.randrange(50))
+        for _ in range(rng.randrange(3)):
+            item = (rng.choice(items)[1] or "").split()
+            lo = rng.randrange(len(item) + 1)
+            text[rng.randrange(len(text) + 1):0] = item[lo:lo + 12]
+        rows.append((rng.choice([None, 5, n, n]), rng.choice([" ", ", ", "\n"]).join(text).upper()))
+    cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    passages = {(name, tuple(w[k:k + 10])) for name, t in items if (w := cut(t)) for k in range(max(1, len(w) - 9))}
+
+    def expected(text):
+        text, hit, names = cut(text), set(), set()
+        for name, passage in passages:
+            for k in range(len(text) - len(passage) + 1):
+                if tuple(text[k:k + len(passage)]) == passage:
+                    hit |= set(range(k, k + len(passage)))
+                    names.add(name)
+        return len(text), len(hit), tuple(sorted(names))
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    got = Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in find_benchmark_passages(docs, benchmark).collect())
+    assert got == Counter((i, *expected(t)) for i, t in rows)
+
+
 def test_language_model(docs, texts, nothing):
     tokens = [[*split((t or "").lower()), None] for t in texts]
     words = Counter(w for t in tokens for w in t)
@@ -211,6 +244,12 @@ def test_token_files(spark, docs, texts, nothing, scratch):
         assert stored[row.doc_id] == ids
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(data))
         start += len(ids)
+    same = docs.limit(0).unionByName(docs.filter("length(text) > 3").withColumn("doc_id", F.lit(1).cast("long")))
+    write_token_ids(same, f"{scratch}/same", file, 2)
+    rows = token_index(spark, f"{scratch}/same").orderBy("start").collect()
+    kept = read_token_ids(spark, f"{scratch}/same").collect()
+    assert [r.n_tokens for r in rows] == [len(r.ids) for r in kept]
+    assert [r.start for r in rows[1:]] == [r.start + r.n_tokens for r in rows[:-1]]
     write_token_ids(nothing, f"{scratch}/none", file, 2)
     assert token_index(spark, f"{scratch}/none").count() == 0
 
