@@ -64,3 +64,36 @@ def test_classifier_is_evaluated_batch_by_batch(spark, sf001):
         assert r.recall == r.tp / (r.tp + r.fn) and r.f1 == 2 * r.tp / (2 * r.tp + r.fp + r.fn)
         if r.tp + r.fn >= 100:
             assert r.auc >= 0.65 and r.total_cost <= 0.8 * (r.tp + r.fn), r
+
+
+def test_training_rows_do_not_see_their_own_label(spark, data_dir):
+    """Turning one row's label around changes the shares of others, but not of that row."""
+    root = f"{data_dir}/sf0.001"
+    customers, terminals = read_table(spark, root, "customer_profiles"), read_table(spark, root, "terminal_profiles")
+    rows = [(n, 1, 1 + n % 2, 10.0 * n, n, int(n in (2, 3))) for n in range(6)]
+
+    def shares(changed):
+        train = spark.createDataFrame([(*r[:5], 1 - r[5] if r[0] == changed else r[5]) for r in rows],
+                                      "TRANSACTION_ID long, CUSTOMER_ID long, TERMINAL_ID long, TX_AMOUNT double, TX_TIME_SECONDS long, TX_FRAUD long")
+        counts = [models._fraud_counts(train, k) for k in ("TERMINAL_ID", "CUSTOMER_ID")]
+        found = models.fraud_features(train, *counts, customers, terminals, learnt=True, weight=0.0).collect()
+        return {r.TRANSACTION_ID: (r.terminal_rate, r.customer_rate) for r in found}
+
+    before, after = shares(None), shares(4)
+    assert before[4] == after[4] == (0.5, 0.4) and before[0] != after[0]
+
+
+def test_monthly_training_keeps_the_best_model(spark, sf001, scratch):
+    rows = {r.candidate: r for r in models.retrain_classifier(spark, sf001, scratch).collect()}
+    best = max(rows.values(), key=lambda r: r.auc)
+    assert len(rows) >= 3 and [r.candidate for r in rows.values() if r.chosen] == [best.candidate] and best.auc >= 0.65
+    stored = spark.read.parquet(f"{scratch}/scored-{best.candidate}")
+    assert stored.count() == best.test_rows and abs(score_auc(stored, "score", "TX_FRAUD").first()["auc"] - best.auc) < 1e-12
+    assert not models.score_incoming_batch(spark, sf001, f"{scratch}/chosen").isEmpty()
+
+
+def test_one_batch_leaves_nothing_to_compare(spark, sf001, scratch):
+    for table in ("tx_history", "customer_profiles", "terminal_profiles"):
+        rows = read_table(spark, sf001, table)
+        (rows.filter("TX_DATETIME < '2022-01-05'") if table == "tx_history" else rows).write.parquet(f"{scratch}/{table}.parquet")
+    assert models.retrain_classifier(spark, scratch).collect() == []
