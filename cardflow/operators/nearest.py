@@ -1,24 +1,30 @@
 """Exact nearest neighbour on the plane without comparing every pair.
 
-Right-side points are put in grid cells sized so that a cell holds a few points on
-average. Each left point searches its own cell, then bands of rings around it whose
-width doubles each round (ring 1, rings 2-3, rings 4-7, ...). Once rings up to k are
-searched, the search square reaches at least k cells in every direction, so a best
-distance strictly below k * cell cannot be beaten by any unsearched point and the
-point is done. Only unresolved points go on to the next band, each round is an
-equi-join on the cell, and a point far from every other needs only a logarithmic
-number of rounds.
+Right-side points are put in grid cells of a few points each, 8 x 8 cells in one larger cell,
+and so on up to a single one. Every cell knows the box around its points. Each left point
+goes down this tree: of the occupied cells below those it still considers, it keeps the ones
+that are no farther than the farthest corner of the best box. Empty space costs
+nothing, so a point far from all others considers as few cells as one among them.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions.columns import planar_distance
-from cardflow.session import checkpointed
+
+#: A cell has 2**FAN_BITS cells below it in each direction.
+FAN_BITS = 3
+#: Levels with at most this many cells are broadcast (48 bytes each).
+BROADCAST_CELLS = 4096
+
+
+def _farther(point: str, low: str, high: str):
+    """The edge of a box that lies farther from the point."""
+    return F.when(F.abs(F.col(point) - F.col(low)) > F.abs(F.col(point) - F.col(high)), F.col(low)).otherwise(F.col(high))
 
 
 def nearest_neighbour(left: DataFrame, right: DataFrame, left_key: str, left_xy: tuple[str, str],
@@ -31,63 +37,38 @@ def nearest_neighbour(left: DataFrame, right: DataFrame, left_key: str, left_xy:
     """
     lx, ly = left_xy
     rx, ry = right_xy
-    lpts = left.filter(F.col(lx).isNotNull() & F.col(ly).isNotNull()).select(
-        F.col(left_key).alias("_lk"), F.col(lx).alias("_lx"), F.col(ly).alias("_ly"))
-    rpts = right.filter(F.col(rx).isNotNull() & F.col(ry).isNotNull()).select(
+    points = right.filter(F.col(rx).isNotNull() & F.col(ry).isNotNull()).select(
         F.col(right_key).alias("_rk"), F.col(rx).alias("_rx"), F.col(ry).alias("_ry"))
-
-    stats = rpts.agg(F.count(F.lit(1)).alias("n"), F.min("_rx").alias("x0"), F.max("_rx").alias("x1"),
-                     F.min("_ry").alias("y0"), F.max("_ry").alias("y1")).first()
+    stats = points.agg(F.count(F.lit(1)).alias("n"), F.min("_rx").alias("x0"), F.max("_rx").alias("x1"),
+                       F.min("_ry").alias("y0"), F.max("_ry").alias("y1")).first()
     if not stats["n"]:
         return left.sparkSession.createDataFrame([], f"{left_key} bigint, {right_key} bigint, {distance} double")
-    area = max((stats["x1"] - stats["x0"]) * (stats["y1"] - stats["y0"]), 1e-12)
-    cell = max(math.sqrt(area * per_cell / stats["n"]), 1e-9)
-
-    def gx(c):
-        return F.floor(F.col(c) / F.lit(cell)).cast("long")
+    width, height = stats["x1"] - stats["x0"], stats["y1"] - stats["y0"]
+    # Points on a line are cut by its length.
+    cell = max(math.sqrt(width * height * per_cell / stats["n"]), max(width, height) * per_cell / stats["n"], 1e-9)
+    levels = math.ceil(math.log2(max(width, height) / cell + 2) / FAN_BITS)
 
-    rcells = rpts.withColumn("_gx", gx("_rx")).withColumn("_gy", gx("_ry"))
-    state = lpts.withColumn("_cx", gx("_lx")).withColumn("_cy", gx("_ly")).withColumn(
-        "_best", F.lit(None).cast("struct<d:double,k:bigint>"))
-    gx0, gx1 = math.floor(stats["x0"] / cell), math.floor(stats["x1"] / cell)
-    gy0, gy1 = math.floor(stats["y0"] / cell), math.floor(stats["y1"] / cell)
-    reach = state.agg(F.max(F.greatest(
-        F.abs(F.col("_cx") - gx0), F.abs(F.col("_cx") - gx1),
-        F.abs(F.col("_cy") - gy0), F.abs(F.col("_cy") - gy1)))).first()[0]
-    if reach is None:
-        return left.sparkSession.createDataFrame([], f"{left_key} bigint, {right_key} bigint, {distance} double")
+    place = lambda c, low: F.floor((F.col(c) - F.lit(low)) / F.lit(cell)).cast("long")
+    points = points.withColumn("_gx", place("_rx", stats["x0"])).withColumn("_gy", place("_ry", stats["y0"]))
+    leaves = points.groupBy("_gx", "_gy").agg(F.min("_rx").alias("_x0"), F.max("_rx").alias("_x1"),
+                                              F.min("_ry").alias("_y0"), F.max("_ry").alias("_y1"))
 
-    done_parts = []
-    lo, hi = 0, 0
-    while True:
-        probes = (
-            state.select("_lk", "_lx", "_ly", "_cx", "_cy",
-                         F.explode(F.sequence(F.lit(-hi), F.lit(hi))).alias("_dx"))
-            .select("*", F.explode(F.sequence(F.lit(-hi), F.lit(hi))).alias("_dy"))
-            .filter(F.greatest(F.abs("_dx"), F.abs("_dy")) >= lo)
-            .select("_lk", "_lx", "_ly", (F.col("_cx") + F.col("_dx")).alias("_gx"),
-                    (F.col("_cy") + F.col("_dy")).alias("_gy"))
-        )
-        found = probes.join(rcells, ["_gx", "_gy"]).groupBy("_lk").agg(
-            F.min(F.struct(planar_distance("_lx", "_ly", "_rx", "_ry").alias("d"), F.col("_rk").alias("k")))
-            .alias("_new"))
-        merged = state.join(found, "_lk", "left").withColumn(
-            "_best",
-            F.when(F.col("_best").isNull(), F.col("_new"))
-            .when(F.col("_new").isNull(), F.col("_best"))
-            .otherwise(F.least(F.col("_best"), F.col("_new"))),
-        ).drop("_new")
-        final = hi >= reach
-        done = F.lit(True) if final else (F.col("_best.d") < F.lit(hi * cell)) & F.lit(hi > 0)
-        merged = checkpointed(merged.withColumn("_done", F.coalesce(done, F.lit(False))))
-        done_parts.append(merged.filter("_done").drop("_done"))
-        state = merged.filter(~F.col("_done")).drop("_done")
-        if final or state.isEmpty():
-            break
-        lo, hi = hi + 1, min(2 * hi + 1, int(reach))
+    own = ["_lk", "_lx", "_ly"]
+    state = left.filter(F.col(lx).isNotNull() & F.col(ly).isNotNull()).select(
+        F.col(left_key).alias("_lk"), F.col(lx).alias("_lx"), F.col(ly).alias("_ly"), F.lit(0).cast("long").alias("_px"), F.lit(0).cast("long").alias("_py"))
+    nearest = planar_distance("_lx", "_ly", F.least(F.greatest("_lx", "_x0"), "_x1"), F.least(F.greatest("_ly", "_y0"), "_y1"))
+    farthest = planar_distance("_lx", "_ly", _farther("_lx", "_x0", "_x1"), _farther("_ly", "_y0", "_y1"))
+    for level in range(levels - 1, -1, -1):
+        up = lambda c, by: F.shiftright(c, FAN_BITS * by)
+        cells = leaves.groupBy(up("_gx", level).alias("_gx"), up("_gy", level).alias("_gy")).agg(
+            F.min("_x0").alias("_x0"), F.max("_x1").alias("_x1"), F.min("_y0").alias("_y0"), F.max("_y1").alias("_y1"))
+        cells = cells.select("*", up("_gx", 1).alias("_px"), up("_gy", 1).alias("_py"))
+        if 4 ** (FAN_BITS * (levels - level)) <= BROADCAST_CELLS:
+            cells = F.broadcast(cells)
+        reach = F.min(farthest).over(Window.partitionBy(*own))
+        state = (state.join(cells, ["_px", "_py"]).select(*own, "_gx", "_gy", nearest.alias("_near"), reach.alias("_reach"))
+                 .filter("_near <= _reach").select(*own, F.col("_gx").alias("_px"), F.col("_gy").alias("_py")))
 
-    result = done_parts[0]
-    for part in done_parts[1:]:
-        result = result.unionByName(part)
-    return result.filter(F.col("_best").isNotNull()).select(
-        F.col("_lk").alias(left_key), F.col("_best.k").alias(right_key), F.col("_best.d").alias(distance))
+    found = state.join(points, (F.col("_px") == F.col("_gx")) & (F.col("_py") == F.col("_gy"))).groupBy(*own).agg(
+        F.min(F.struct(planar_distance("_lx", "_ly", "_rx", "_ry").alias("d"), F.col("_rk").alias("k"))).alias("_best"))
+    return found.select(F.col("_lk").alias(left_key), F.col("_best.k").alias(right_key), F.col("_best.d").alias(distance))

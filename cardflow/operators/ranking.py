@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,28 +55,6 @@ def ranked_in_buckets(df: DataFrame, order: Sequence[Column | str], bucket: Colu
     return out.drop("_bucket", "_local", "_offset", "_group_rows")
 
 
-def bucketed(df: DataFrame, key: Column, bounds, out: str = "_bucket") -> DataFrame:
-    """Add ``out``: the number of boundaries at or below ``key`` (null keys first), a
-    bucket monotone in the key. Spark ML's Bucketizer finds it by binary search, so
-    thousands of boundaries cost a few comparisons per row."""
-    bounds = sorted(set(float(b) for b in (bounds or []) if b is not None))
-    if not bounds:
-        return df.withColumn(out, F.lit(0))
-    splits = [float("-inf")] + bounds + [float("inf")]
-    keyed = df.withColumn("_bkey", F.coalesce(key.cast("double"), F.lit(float("-inf"))))
-    result = Bucketizer(splits=splits, inputCol="_bkey", outputCol="_bpos", handleInvalid="keep").transform(keyed)
-    return result.withColumn(out, F.col("_bpos").cast("int")).drop("_bkey", "_bpos")
-
-
-def quantile_bounds(df: DataFrame, key: Column, buckets: int, relative_error: float = 0.001) -> list[float]:
-    """``buckets - 1`` approximate quantiles of a numeric ``key``; only these boundary
-    values reach the driver."""
-    if buckets < 2:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    return df.select(key.cast("double").alias("_k")).approxQuantile("_k", probs, relative_error)
-
-
 def gap_free_ids(df: DataFrame, order: Sequence[str], start: Column | int, id_col: str) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ascending ``order`` with no gaps.
 

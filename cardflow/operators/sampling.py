@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions.keyed_random import keyed_normal, keyed_uniform, poisson_count
-from cardflow.operators.ranking import gap_free_ids
 
 
 def _value(x) -> Column:
@@ -63,10 +62,3 @@ def pick_element(df: DataFrame, keys: Sequence[str], array: str, seed: int, out:
     size = F.size(array)
     idx = (F.floor(keyed_uniform(seed, tag, *keys) * size) + F.lit(1)).cast("int")
     return df.filter(size > 0).withColumn(out, F.try_element_at(F.col(array), idx))
-
-
-def chronological_ids(df: DataFrame, ts: str, tiebreak: Sequence[str], start: int | Column = 0,
-                      id_col: str = "TRANSACTION_ID") -> DataFrame:
-    """Gap-free ids in time order (ties broken by ``tiebreak``), starting at ``start``,
-    the same under any partitioning."""
-    return gap_free_ids(df, [ts, *tiebreak], start, id_col)

@@ -121,7 +121,7 @@ def test_top_n_per_group_and_gap_free_ids(spark):
 
 
 def test_sampling_operators(spark):
-    from cardflow.operators.sampling import chronological_ids, pick_element, poisson_expand, seeded_columns
+    from cardflow.operators.sampling import pick_element, poisson_expand, seeded_columns
 
     df = spark.range(2000).withColumnRenamed("id", "k")
     drawn = seeded_columns(df, ["k"], {"x": ("uniform", 0, 100), "z": ("normal", 10.0, 2.0)}, seed=3)
@@ -138,7 +138,7 @@ def test_sampling_operators(spark):
     assert set(picked) == {1, 4} and picked[1] in (5, 6, 7) and picked[4] == 9
     ts = spark.createDataFrame([("2022-01-02 00:00:00", 1), ("2022-01-01 00:00:00", 2), ("2022-01-01 00:00:00", 1)],
                                "t string, c long").withColumn("t", F.col("t").cast("timestamp_ntz"))
-    ids = chronological_ids(ts, "t", ["c"], start=10).orderBy("TRANSACTION_ID").collect()
+    ids = gap_free_ids(ts, ["t", "c"], 10, "TRANSACTION_ID").orderBy("TRANSACTION_ID").collect()
     assert [(r.TRANSACTION_ID, r.c) for r in ids] == [(10, 1), (11, 2), (12, 1)]
 
 

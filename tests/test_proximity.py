@@ -1,5 +1,7 @@
 """Proximity queries against brute-force DuckDB SQL, and hand-made edge cases."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +76,13 @@ def test_nearest_equals_brute_force_on_clustered_points(spark):
         d = np.sqrt((x - t[:, 0]) ** 2 + (y - t[:, 1]) ** 2)
         best = min(range(len(t)), key=lambda j: (d[j], j))
         assert got[i][0] == best and abs(got[i][1] - d[best]) < 1e-12
+
+
+def test_nearest_on_a_line_and_to_a_single_point(spark):
+    customers = spark.createDataFrame([(i, float(i * 37 % 101), 50.0) for i in range(40)], "CUSTOMER_ID long, x_customer_id double, y_customer_id double")
+    on_line = [(100 + i, i * i / 10.0, 3.0) for i in range(60)]
+    for places in (on_line, on_line[7:8]):
+        terminals = spark.createDataFrame(places, "TERMINAL_ID long, x_terminal_id double, y_terminal_id double")
+        found = nearest_neighbour(customers, terminals, "CUSTOMER_ID", proximity.CUSTOMER_XY, "TERMINAL_ID", proximity.TERMINAL_XY)
+        expected = {c.CUSTOMER_ID: min((math.hypot(c.x_customer_id - x, 47.0), t) for t, x, _ in places)[1] for c in customers.collect()}
+        assert {r.CUSTOMER_ID: r.TERMINAL_ID for r in found.collect()} == expected
