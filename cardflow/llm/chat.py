@@ -102,7 +102,8 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     ``formatted`` under the loss mask (the content of ``trained_role`` turns, else empty)
     and the attachments with their place in ``formatted``. Turns are sorted by turn number,
     null ones last, then by role and content. A null role or content is empty. Repeated rows
-    are repeated turns. Other columns are ignored.
+    are repeated turns. A part of an unknown type is an error, since its content would be lost.
+    An empty table gives no rows; other columns are ignored.
 
     A conversation is streamed through one task, a turn at a time, whatever its length.
     """
