@@ -8,8 +8,13 @@ the output folder) and returns the final result read back as a DataFrame. The
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cardflow import schemas
 from cardflow.functions.columns import amount_cents, ieee_greater
@@ -23,7 +28,6 @@ from cardflow.streaming.runtime import (
     file_sink,
     latest_per_key,
     read_batches,
-    read_version,
     replay_arrivals,
     table_stream,
     write_batch,
@@ -32,6 +36,7 @@ from cardflow.streaming.runtime import (
 RAW = schemas.RAW_TX_COLUMNS
 INCOMING_COLS = [f.name for f in schemas.INCOMING.fields]
 DELIVERY_SCHEMA = schemas.INCOMING.simpleString()[len("struct<"):-1].replace(":", " ")
+STORED_SCHEMA = DELIVERY_SCHEMA + ", batch_id bigint, tx_date date"
 BATCH_START = "2022-05-01"
 
 
@@ -39,35 +44,34 @@ def _source(spark: SparkSession, root: str) -> DataFrame:
     return table_stream(spark, root, "tx_batch")
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
+def new_deliveries(stream: DataFrame) -> DataFrame:
+    """Every delivery once, in the micro-batch that first brings it, with its earliest arrival there.
+
+    Deliveries are equal in all columns but ``ingested_at``; nulls match nulls and NaN matches
+    NaN. The state store remembers when each delivery was first and last seen, so no
+    micro-batch reads what earlier ones have written. To be run in update mode. Nothing is
+    dropped as late, so the state grows with the number of deliveries."""
+    seen = stream.withColumn("_seen", F.current_timestamp()).groupBy(*RAW).agg(
+        F.min("ingested_at").alias("ingested_at"), F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
+    return seen.filter("_first = _last").select(*INCOMING_COLS, F.to_date("TX_DATETIME").alias("tx_date"))
 
 
-def new_deliveries(batch: DataFrame, store: str, batch_id: int) -> DataFrame:
-    """The micro-batch's deliveries not stored by an earlier micro-batch, each with its
-    earliest arrival. Deliveries are equal in all columns but ``ingested_at``; nulls
-    match nulls and NaN matches NaN. Only stored dates the micro-batch touches are read."""
-    spark = batch.sparkSession
-    cand = batch.groupBy(*RAW).agg(F.min("ingested_at").alias("ingested_at")).withColumn(
-        "tx_date", F.to_date("TX_DATETIME"))
-    seen = read_batches(spark, store, DELIVERY_SCHEMA + ", batch_id bigint, tx_date date")
-    if seen is not None:
-        dates = [r[0] for r in cand.select("tx_date").distinct().collect()]
-        earlier = seen.filter((F.col("batch_id") != batch_id) & F.col("tx_date").isin(dates)).select(*RAW, "tx_date")
-        cand = cand.join(earlier, _null_safe(cand, earlier, RAW + ["tx_date"]), "left_anti")
-    return cand.select(*INCOMING_COLS, "tx_date")
+def store_deliveries(stream: DataFrame, store: str, checkpoint: str) -> None:
+    """Append the stream's new deliveries to the folder ``store``, by date."""
+    batch_sink(new_deliveries(stream), checkpoint,
+               lambda batch, batch_id: write_batch(batch, store, batch_id, ["tx_date"]), output_mode="update")
 
 
-def _store(df: DataFrame, store: str, batch_id: int) -> None:
-    write_batch(df, store, batch_id, ["tx_date"])
+def delivery_stream(spark: SparkSession, store: str) -> DataFrame | None:
+    """What ``store_deliveries`` has stored, as a stream for a further query; None before the first
+    micro-batch. To be read only while nothing is being stored."""
+    if read_batches(spark, store, STORED_SCHEMA) is None:
+        return None
+    return spark.readStream.schema(STORED_SCHEMA).parquet(store).select(*INCOMING_COLS)
 
 
 def read_deliveries(spark: SparkSession, store: str) -> DataFrame:
-    log = read_batches(spark, store, DELIVERY_SCHEMA + ", batch_id bigint, tx_date date")
+    log = read_batches(spark, store, STORED_SCHEMA)
     if log is None:
         return spark.createDataFrame([], schemas.INCOMING)
     return log.select(*INCOMING_COLS)
@@ -114,13 +118,8 @@ def stream_watchlist_hits(spark: SparkSession, root: str, out: str | None = None
 
 def dedupe_stream(stream: DataFrame, out: str) -> DataFrame:
     """One row per delivery with its earliest arrival; nothing is dropped as late."""
-    store = f"{out}/deliveries"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _store(new_deliveries(batch, store, batch_id), store, batch_id)
-
-    batch_sink(stream, f"{out}/_checkpoint", handle)
-    return read_deliveries(stream.sparkSession, store)
+    store_deliveries(stream, f"{out}/deliveries", f"{out}/_checkpoint")
+    return read_deliveries(stream.sparkSession, f"{out}/deliveries")
 
 
 def stream_dedupe(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -131,19 +130,10 @@ def ingest_stream(stream: DataFrame, customers: DataFrame, out: str, start: str
                   nb_days: int = 15) -> DataFrame:
     """Continuous ingest: bad rows go to a quarantine folder with their reason, good
     deliveries are appended once to the history folder with their earliest arrival."""
-    history = f"{out}/history"
-    quarantine = f"{out}/quarantine"
-    known = customers.select("CUSTOMER_ID").distinct()
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        reasoned = with_reason(batch, known, start, nb_days).persist()
-        write_batch(reasoned.filter(F.col("reason").isNotNull()), quarantine, batch_id)
-        good = reasoned.filter(F.col("reason").isNull()).drop("reason")
-        _store(new_deliveries(good, history, batch_id), history, batch_id)
-        reasoned.unpersist()
-
-    batch_sink(stream, f"{out}/_checkpoint", handle)
-    return read_deliveries(stream.sparkSession, history)
+    reasoned = with_reason(stream, customers, start, nb_days)
+    file_sink(reasoned.filter(F.col("reason").isNotNull()), f"{out}/quarantine", f"{out}/_quarantine_checkpoint")
+    store_deliveries(reasoned.filter(F.col("reason").isNull()), f"{out}/history", f"{out}/_checkpoint")
+    return read_deliveries(stream.sparkSession, f"{out}/history")
 
 
 def stream_ingest_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -151,20 +141,21 @@ def stream_ingest_history(spark: SparkSession, root: str, out: str | None = None
                          out or fresh_dir(spark, "ingest-stream"))
 
 
-def _increments(stream: DataFrame, out: str, name: str, aggregate) -> str:
-    """Deduplicate deliveries, then write ``aggregate(new deliveries)`` per micro-batch
-    as increments under ``out/name``."""
-    store = f"{out}/deliveries"
-    path = f"{out}/{name}"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_deliveries(batch, store, batch_id).persist()
-        _store(fresh, store, batch_id)
-        write_batch(aggregate(fresh.drop("tx_date")), path, batch_id)
-        fresh.unpersist()
+def _keep_totals(stream: DataFrame, out: str, totals: Callable[[DataFrame], DataFrame], schema: str,
+                 keys: list[str]) -> DataFrame:
+    """Store the stream's new deliveries, then bring the table of running ``totals`` over them up to date.
 
-    batch_sink(stream, f"{out}/_checkpoint", handle)
-    return path
+    The totals live in the state store of a second query, which reads the stored deliveries
+    as its stream. A micro-batch writes only the rows that it changes; the latest row of each
+    key counts."""
+    spark = stream.sparkSession
+    store_deliveries(stream, f"{out}/deliveries", f"{out}/_checkpoint")
+    delivered = delivery_stream(spark, f"{out}/deliveries")
+    if delivered is not None:
+        batch_sink(totals(delivered), f"{out}/_totals_checkpoint",
+                   lambda batch, batch_id: write_batch(batch, f"{out}/totals", batch_id), output_mode="update")
+    log = read_batches(spark, f"{out}/totals", schema + ", batch_id bigint")
+    return spark.createDataFrame([], schema) if log is None else latest_per_key(log, keys)
 
 
 def valid_cents():
@@ -175,19 +166,14 @@ def valid_cents():
 def daily_terminal_counts_stream(stream: DataFrame, out: str) -> DataFrame:
     """Per terminal and calendar day: deliveries and their amount in cents. Late rows
     land in their own day's window; the windows never close, so nothing is dropped."""
-    schema = "TERMINAL_ID bigint, window_start timestamp_ntz, tx_count bigint, amount_cents bigint, batch_id bigint"
 
-    def agg(df: DataFrame) -> DataFrame:
-        day = F.window("TX_DATETIME", "1 day")["start"].cast("timestamp_ntz")
-        return df.filter(F.col("TERMINAL_ID").isNotNull()).groupBy("TERMINAL_ID", day.alias("window_start")).agg(
+    def totals(deliveries: DataFrame) -> DataFrame:
+        day = F.to_date("TX_DATETIME").cast("timestamp_ntz")
+        return deliveries.filter(F.col("TERMINAL_ID").isNotNull()).groupBy("TERMINAL_ID", day.alias("window_start")).agg(
             F.count(F.lit(1)).alias("tx_count"), F.coalesce(F.sum(valid_cents()), F.lit(0)).cast("long").alias("amount_cents"))
 
-    path = _increments(stream, out, "daily_terminal", agg)
-    log = read_batches(stream.sparkSession, path, schema)
-    if log is None:
-        return stream.sparkSession.createDataFrame([], schema).drop("batch_id")
-    return log.groupBy("TERMINAL_ID", "window_start").agg(
-        F.sum("tx_count").cast("long").alias("tx_count"), F.sum("amount_cents").cast("long").alias("amount_cents"))
+    return _keep_totals(stream, out, totals, "TERMINAL_ID bigint, window_start timestamp_ntz, tx_count bigint, amount_cents bigint",
+                        ["TERMINAL_ID", "window_start"])
 
 
 def stream_daily_terminal_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -196,111 +182,72 @@ def stream_daily_terminal_counts(spark: SparkSession, root: str, out: str | None
 
 def customer_spend_stream(stream: DataFrame, out: str) -> DataFrame:
     """Running spend per customer: deliveries, cents of valid non-negative amounts and
-    the latest transaction time.
+    the latest transaction time."""
 
-    ``out/spend`` is a table of current totals. A micro-batch adds its new deliveries to
-    the totals of the one before and stores the sums as the next version, so a repeated
-    micro-batch replaces its own version and counts nothing twice."""
-    spark = stream.sparkSession
-    schema = "CUSTOMER_ID bigint, tx_count bigint, amount_cents bigint, last_ts timestamp_ntz"
-    store, path = f"{out}/deliveries", f"{out}/spend"
+    def totals(deliveries: DataFrame) -> DataFrame:
+        cents = F.when(F.col("TX_AMOUNT") >= 0, valid_cents())
+        return deliveries.groupBy("CUSTOMER_ID").agg(
+            F.count(F.lit(1)).alias("tx_count"), F.coalesce(F.sum(cents), F.lit(0)).cast("long").alias("amount_cents"),
+            F.max("TX_DATETIME").alias("last_ts"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_deliveries(batch, store, batch_id).persist()
-        _store(fresh, store, batch_id)
-        a = F.col("TX_AMOUNT")
-        cents = F.when(a.isNotNull() & ~F.isnan(a) & (a >= 0), amount_cents("TX_AMOUNT"))
-        rows = fresh.select("CUSTOMER_ID", F.lit(1).cast("long").alias("tx_count"),
-                            F.coalesce(cents, F.lit(0)).cast("long").alias("amount_cents"), F.col("TX_DATETIME").alias("last_ts"))
-        totals = read_version(spark, path, batch_id - 1, schema)
-        if totals is not None:
-            rows = rows.unionByName(totals)
-        write_batch(rows.groupBy("CUSTOMER_ID").agg(
-            F.sum("tx_count").alias("tx_count"), F.sum("amount_cents").alias("amount_cents"),
-            F.max("last_ts").alias("last_ts")), path, batch_id)
-        fresh.unpersist()
-
-    batch_sink(stream, f"{out}/_checkpoint", handle)
-    log = read_batches(spark, path, schema + ", batch_id bigint")
-    newest = log.agg(F.max("batch_id")).first()[0] if log is not None else None
-    if newest is None:
-        return spark.createDataFrame([], schema)
-    return read_version(spark, path, newest, schema)
+    return _keep_totals(stream, out, totals, "CUSTOMER_ID bigint, tx_count bigint, amount_cents bigint, last_ts timestamp_ntz",
+                        ["CUSTOMER_ID"])
 
 
 def stream_customer_spend(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return customer_spend_stream(_source(spark, root), out or fresh_dir(spark, "spend"))
 
 
-def sessions_of(deliveries: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions per customer: rows less than ``gap_minutes`` apart share a session; a
-    gap of exactly ``gap_minutes`` starts a new one. Spark's session windows sort each
-    customer's rows and merge them in one streaming pass; they merge a gap equal to
-    the window length, so the window is one microsecond shorter and the microsecond is
-    added back to the session end."""
-    gap_us = gap_minutes * 60 * 1_000_000 - 1
-    win = F.session_window(event_time("TX_DATETIME"), f"{gap_us} microseconds")
-    return deliveries.groupBy("CUSTOMER_ID", win.alias("_s")).agg(F.count(F.lit(1)).alias("tx_count")).select(
-        "CUSTOMER_ID",
-        F.col("_s.start").cast("timestamp_ntz").alias("session_start"),
-        F.timestamp_add("MICROSECOND", F.lit(1), F.col("_s.end").cast("timestamp_ntz")).alias("session_end"),
-        "tx_count",
-    )
+def _joined(sessions: np.ndarray, gap: int) -> np.ndarray:
+    """Sessions as rows of first time, last time and count, with those less than ``gap`` apart made one."""
+    first, last, count = sessions[np.argsort(sessions[:, 0], kind="stable")].T
+    reached = np.maximum.accumulate(last)
+    heads = np.flatnonzero(np.concatenate(([True], first[1:] - reached[:-1] >= gap)))
+    return np.column_stack([first[heads], np.maximum.reduceat(last, heads), np.add.reduceat(count, heads)])
+
+
+def _session_updates(gap: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """Adds new transaction times to a customer's sessions; returns the changed ones, with count 0 for
+    those that are now part of an earlier one."""
+
+    def run(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = np.array(state.get[0] if state.exists else [], np.int64).reshape(-1, 3)
+        now = before
+        for frame in frames:
+            at = frame["at"].to_numpy(np.int64)
+            now = _joined(np.concatenate([now, np.column_stack([at, at, np.ones_like(at)])]), gap)
+        state.update((now.ravel().tolist(),))
+        known = set(map(tuple, before.tolist()))
+        changed = [s for s in map(tuple, now.tolist()) if s not in known]
+        gone = set(before[:, 0].tolist()) - set(now[:, 0].tolist())
+        out = pd.DataFrame(changed + [(first, first, 0) for first in gone], columns=["first", "last", "tx_count"])
+        out.insert(0, "CUSTOMER_ID", key[0])
+        yield out
+
+    return run
 
 
 def customer_sessions_stream(stream: DataFrame, out: str, gap_minutes: int = 30) -> DataFrame:
-    """Session windows per customer over deliveries, kept as a log of each touched
-    customer's session list.
-
-    A new delivery at time t can only change sessions that end at or after t (a
-    session ends ``gap_minutes`` after its last row). So for each customer a
-    micro-batch touches, sessions ending before its earliest new row are carried over
-    from the log, and sessions from the first one ending at or after that row are
-    recomputed from the stored deliveries from that session's start on. The read is
-    pruned to those dates, so old activity is never re-read. The final table takes
-    each customer's list from the latest micro-batch that touched it.
-    """
-    spark = stream.sparkSession
-    store = f"{out}/deliveries"
-    path = f"{out}/sessions"
-    schema = ("CUSTOMER_ID bigint, session_start timestamp_ntz, session_end timestamp_ntz, tx_count bigint, "
-              "batch_id bigint")
-    cols = ["CUSTOMER_ID", "session_start", "session_end", "tx_count"]
+    """Session windows per customer over deliveries: rows less than ``gap_minutes`` apart share a
+    session, a gap of exactly ``gap_minutes`` starts a new one.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_deliveries(batch, store, batch_id).persist()
-        _store(fresh, store, batch_id)
-        earliest = fresh.groupBy("CUSTOMER_ID").agg(F.min("TX_DATETIME").alias("_tmin"))
-        log = read_batches(spark, path, schema)
-        if log is not None:
-            current = latest_per_key(log.filter(F.col("batch_id") != batch_id), ["CUSTOMER_ID"]).drop("batch_id")
-            mine = current.join(earliest, "CUSTOMER_ID")
-            keep = mine.filter(F.col("session_end") < F.col("_tmin")).select(*cols)
-            first_open = mine.filter(F.col("session_end") >= F.col("_tmin")).groupBy("CUSTOMER_ID").agg(
-                F.min("session_start").alias("_open"))
-            lower = earliest.join(first_open, "CUSTOMER_ID", "left").select(
-                "CUSTOMER_ID", F.least("_tmin", F.coalesce("_open", "_tmin")).alias("_from"))
-        else:
-            keep = None
-            lower = earliest.select("CUSTOMER_ID", F.col("_tmin").alias("_from"))
-        lower = lower.persist()
-        since = lower.agg(F.min("_from")).first()[0]
-        if since is not None:
-            stored = read_batches(spark, store, DELIVERY_SCHEMA + ", batch_id bigint, tx_date date").filter(
-                F.col("tx_date") >= F.lit(since.date()))
-            recent = stored.join(lower, "CUSTOMER_ID").filter(F.col("TX_DATETIME") >= F.col("_from"))
-            sessions = sessions_of(recent.select(*INCOMING_COLS), gap_minutes)
-            if keep is not None:
-                sessions = sessions.unionByName(keep)
-            write_batch(sessions, path, batch_id)
-        lower.unpersist()
-        fresh.unpersist()
-
-    batch_sink(stream, f"{out}/_checkpoint", handle)
-    log = read_batches(spark, path, schema)
-    if log is None:
-        return spark.createDataFrame([], schema).drop("batch_id")
-    return latest_per_key(log, ["CUSTOMER_ID"]).select(*cols)
+    The state store keeps each customer's sessions. A late delivery may extend one or join two;
+    built-in session windows cannot do that without dropping late rows."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    gap = gap_minutes * 60 * 1_000_000
+
+    def totals(deliveries: DataFrame) -> DataFrame:
+        times = deliveries.select("CUSTOMER_ID", F.timestamp_diff("MICROSECOND", epoch, "TX_DATETIME").alias("at"))
+        sessions = times.filter("at is not null").groupBy("CUSTOMER_ID").applyInPandasWithState(
+            _session_updates(gap), "CUSTOMER_ID bigint, first bigint, last bigint, tx_count bigint",
+            "sessions array<bigint>", "update", GroupStateTimeout.NoTimeout)
+        return sessions.select("CUSTOMER_ID", F.timestamp_add("MICROSECOND", F.col("first"), epoch).alias("session_start"),
+                               F.timestamp_add("MICROSECOND", F.col("last") + gap, epoch).alias("session_end"), "tx_count")
+
+    sessions = _keep_totals(
+        stream, out, totals, "CUSTOMER_ID bigint, session_start timestamp_ntz, session_end timestamp_ntz, tx_count bigint",
+        ["CUSTOMER_ID", "session_start"])
+    return sessions.filter("tx_count > 0")
 
 
 def stream_customer_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -332,7 +279,7 @@ def watermarked_counts_stream(stream: DataFrame, out: str, window: str = "1 hour
     log = read_batches(stream.sparkSession, path, schema)
     if log is None:
         return stream.sparkSession.createDataFrame([], schema).drop("batch_id")
-    return latest_per_key(log, ["TERMINAL_ID", "window_start"]).drop("batch_id")
+    return latest_per_key(log, ["TERMINAL_ID", "window_start"])
 
 
 def stream_watermarked_terminal_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -79,12 +79,6 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return reader.parquet(path)
 
 
-def read_version(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame | None:
-    """What one micro-batch wrote under ``path``; None if it has written nothing."""
-    version = f"{path}/batch_id={batch_id}"
-    return spark.read.schema(schema).parquet(version) if _exists(spark, version) else None
-
-
 def replay_arrivals(rows: DataFrame, landing: str, run: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Deliver stored transactions again, one day of arrival at a time.
 
@@ -102,9 +96,11 @@ def replay_arrivals(rows: DataFrame, landing: str, run: Callable[[DataFrame], Da
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """From a log of updates, the row of the latest micro-batch for each key."""
-    newest = log.groupBy(*keys).agg(F.max("batch_id").alias("_last"))
-    return log.join(newest, keys).filter(F.col("batch_id") == F.col("_last")).drop("_last")
+    """From a log of updates with at most one row per key and micro-batch, the latest row of each
+    key, without ``batch_id``."""
+    values = [c for c in log.columns if c not in (*keys, "batch_id")]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
+    return newest.select(*keys, "_row.*")
 
 
 def event_time(col: str = "TX_DATETIME"):

@@ -122,14 +122,30 @@ def test_sessions_merge_across_micro_batches(spark, scratch):
     for n, rows in enumerate(files):
         _land(spark, landing, rows, n)
     got = sq.customer_sessions_stream(transaction_stream(spark, f"{landing}/*", max_files=1), f"{scratch}/out")
-    everything = spark.createDataFrame([r for f in files for r in f], schemas.INCOMING).dropDuplicates(
-        schemas.RAW_TX_COLUMNS)
-    expected = sq.sessions_of(everything)
-    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+    gap, expected = dt.timedelta(minutes=30), []
+    for customer, ts in sorted({(r[1], r[0]) for f in files for r in f}):
+        if expected and expected[-1][0] == customer and ts < expected[-1][2]:
+            expected[-1][2:] = [ts + gap, expected[-1][3] + 1]
+        else:
+            expected.append([customer, ts, ts + gap, 1])
+    assert sorted(list(r) for r in got.collect()) == expected
     # customer 1: rows at 0, 20, 45 | 100, 115 | 200 | 230 minutes (a gap of exactly 30 splits)
     assert got.filter("CUSTOMER_ID = 1").count() == 4
 
 
+def test_micro_batches_write_only_what_they_change(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    os.makedirs(landing)
+    first, _, third = _arrivals()
+    for n, rows in enumerate([first, first, third]):
+        _land(spark, landing, rows, n)
+        sq.customer_spend_stream(transaction_stream(spark, f"{landing}/*", max_files=1), out)
+    written = lambda table: {r.batch_id: r["count"] for r in spark.read.parquet(f"{out}/{table}").groupBy("batch_id").count().collect()}
+    # the second file repeats the first one whole
+    assert written("deliveries") == {0: 3, 2: 3}
+    assert sum(written("totals").values()) == 4
+
+
 def test_replayed_arrivals_drop_late_rows(spark, data_dir):
     """Hours are counted whole unless rows came a day or more after the hour had closed."""
     root = f"{data_dir}/sf0.001"
