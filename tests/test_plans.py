@@ -73,6 +73,12 @@ def test_terminal_lists_are_not_copied_into_candidates(spark, sf0001):
     assert "TERMINAL_ID" in plan and "available_terminals" not in plan
 
 
+def test_pairs_of_settled_ids_are_not_shuffled(spark, sf0001):
+    """Only pairs of ids with several locations are grouped, in a later part of the union."""
+    first, *later = _plan(proximity.radius_pairs(spark, sf0001)).split("Union")
+    assert later and not re.search(r"keys=\[CUSTOMER_ID#\w+, TERMINAL_ID", first)
+
+
 def test_crowded_cells_are_split(spark):
     """Every block of a crowded key gets the key's side rows, and each row is computed once."""
     rows = spark.range(3000).selectExpr("IF(id < 2900, 1L, NULL) AS k", "id AS v", "'x' AS extra")
