@@ -1,10 +1,12 @@
 """Proximity queries against brute-force DuckDB SQL, and hand-made edge cases."""
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from cardflow import schemas
 from cardflow.operators.joins import radius_join
 from cardflow.operators.nearest import nearest_neighbour
 from cardflow.plans import proximity
@@ -45,6 +47,28 @@ def test_radius_edges(spark):
         (1, [11, 13], 2), (2, [12], 1), (3, [], 0)]
 
 
+def test_ids_with_several_locations(spark):
+    customers = spark.createDataFrame(
+        [(1, 0.0, 0.0), (1, 50.0, 50.0), (1, 0.0, 0.0), (2, 1.0, 0.0)],
+        "CUSTOMER_ID long, x_customer_id double, y_customer_id double")
+    terminals = spark.createDataFrame(
+        [(10, 2.0, 0.0), (10, 50.0, 51.0), (10, 0.0, 3.0), (11, 49.0, 46.0)],
+        "TERMINAL_ID long, x_terminal_id double, y_terminal_id double")
+    pairs = proximity.pairs_within(customers, terminals, 5.0).collect()
+    assert sorted(map(tuple, pairs)) == [(1, 10, 1.0), (1, 11, math.sqrt(17.0)), (2, 10, 1.0)]
+    lists = proximity.linked_lists(customers, terminals, 5.0).collect()
+    assert sorted((r.CUSTOMER_ID, r.available_terminals, r.nb_terminals) for r in lists) == [(1, [10, 11], 2), (2, [10], 1)]
+
+
+def test_long_lists_are_stored_small(spark, scratch):
+    customers = spark.createDataFrame([(1, 0.0, 0.0, 1.0, 1.0, 1.0)], schemas.CUSTOMERS)
+    terminals = spark.range(50_000).selectExpr("id * 7 AS TERMINAL_ID", "1D AS x_terminal_id", "1D AS y_terminal_id")
+    proximity.store_linked(proximity.link_customers(customers, terminals, 5.0), f"{scratch}/linked")
+    stored = spark.read.parquet(f"{scratch}/linked")
+    assert stored.first().available_terminals == list(range(0, 350_000, 7))
+    assert sum(os.path.getsize(f.removeprefix("file://")) for f in stored.inputFiles()) < 50_000
+
+
 def test_nearest_ties_and_far_points(spark):
     terminals = spark.createDataFrame(
         [(5, 1.0, 0.0), (4, -1.0, 0.0), (9, 90.0, 90.0), (8, None, 3.0)],
