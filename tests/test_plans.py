@@ -79,6 +79,11 @@ def test_pairs_of_settled_ids_are_not_shuffled(spark, sf0001):
     assert later and not re.search(r"keys=\[CUSTOMER_ID#\w+, TERMINAL_ID", first)
 
 
+@pytest.mark.parametrize("query", [proximity.pick_terminal])
+def test_terminal_lists_are_neither_gathered_from_pairs_nor_stored(spark, sf0001, query):
+    assert not re.search("collect_set|ExistingRDD", _plan(query(spark, sf0001)))
+
+
 def test_crowded_cells_are_split(spark):
     """Every block of a crowded key gets the key's side rows, and each row is computed once."""
     rows = spark.range(3000).selectExpr("IF(id < 2900, 1L, NULL) AS k", "id AS v", "'x' AS extra")
