@@ -79,7 +79,7 @@ def test_pairs_of_settled_ids_are_not_shuffled(spark, sf0001):
     assert later and not re.search(r"keys=\[CUSTOMER_ID#\w+, TERMINAL_ID", first)
 
 
-@pytest.mark.parametrize("query", [proximity.pick_terminal])
+@pytest.mark.parametrize("query", [proximity.pick_terminal, expansion.expand_profiles])
 def test_terminal_lists_are_neither_gathered_from_pairs_nor_stored(spark, sf0001, query):
     assert not re.search("collect_set|ExistingRDD", _plan(query(spark, sf0001)))
 
