@@ -67,11 +67,12 @@ GAP_SCHEMA = "CUSTOMER_ID long, batch_start date, TX_TIME_DAYS long, TX_DATETIME
 def gaps_in_days(pdf: pd.DataFrame) -> pd.DataFrame:
     """One group's transactions in time order, each day's after its first with the
     seconds since the one before; a day with one transaction gives no row."""
-    pdf = pdf.sort_values(["TX_TIME_DAYS", "TX_TIME_SECONDS", "TX_DATETIME"], kind="stable")
-    gaps = pdf.groupby("TX_TIME_DAYS", sort=False)["TX_TIME_SECONDS"].diff()
-    out = pdf.assign(gap_seconds=gaps)[gaps.notna()]
-    return out[["CUSTOMER_ID", "batch_start", "TX_TIME_DAYS", "TX_DATETIME", "gap_seconds"]].astype(
-        {"gap_seconds": "int64"})
+    day, second, at = (pdf[c].to_numpy() for c in ("TX_TIME_DAYS", "TX_TIME_SECONDS", "TX_DATETIME"))
+    order = np.lexsort((at, second, day))
+    gaps = np.diff(second[order])
+    later = np.flatnonzero((np.diff(day[order]) == 0) & ~np.isnan(gaps))
+    found = {c: pdf[c].to_numpy()[order[later + 1]] for c in ("CUSTOMER_ID", "batch_start", "TX_TIME_DAYS", "TX_DATETIME")}
+    return pd.DataFrame({**found, "gap_seconds": gaps[later].astype("int64")})
 
 
 def map_groups_query(spark: SparkSession, root: str) -> DataFrame:
@@ -79,4 +80,4 @@ def map_groups_query(spark: SparkSession, root: str) -> DataFrame:
     each day, from a user function applied to each (customer, batch) group."""
     tx = read_table(spark, root, "tx_history").withColumn("batch_start", batch_start()).select(
         "CUSTOMER_ID", "batch_start", "TX_TIME_DAYS", "TX_DATETIME", "TX_TIME_SECONDS")
-    return map_groups(tx, ["CUSTOMER_ID", "batch_start"], gaps_in_days, GAP_SCHEMA)
+    return map_groups(tx, ["CUSTOMER_ID", "batch_start"], gaps_in_days, GAP_SCHEMA, together=True)

@@ -7,7 +7,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from cardflow.operators.extension import map_with_lookup
+from cardflow.operators.extension import map_groups, map_with_lookup
 from cardflow.operators.ranking import gap_free_ids
 from cardflow.plans import expansion, labelling, proximity, quality, reports, storage, text, watchlist
 from cardflow.session import bucketed, work_root
@@ -84,6 +84,15 @@ def test_terminal_lists_are_neither_gathered_from_pairs_nor_stored(spark, sf0001
     assert not re.search("collect_set|ExistingRDD", _plan(query(spark, sf0001)))
 
 
+def test_small_groups_spread_over_tasks(spark):
+    rows = spark.range(2000).selectExpr("id % 500 AS g", "id AS v")
+    total = lambda group: group.groupby("g", as_index=False)["v"].sum()
+    for together in (False, True):
+        got = map_groups(rows, ["g"], total, "g long, v long", together).withColumn("task", F.spark_partition_id()).collect()
+        assert sorted((r.g, r.v) for r in got) == [(g, 4 * g + 3000) for g in range(500)]
+        assert len({r.task for r in got}) > 4
+
+
 def test_crowded_cells_are_split(spark):
     """Every block of a crowded key gets the key's side rows, and each row is computed once."""
     rows = spark.range(3000).selectExpr("IF(id < 2900, 1L, NULL) AS k", "id AS v", "'x' AS extra")
