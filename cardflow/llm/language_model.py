@@ -1,8 +1,9 @@
 """N-gram language model scores for every document, from counts over all training documents.
 
-The model is too large to send around, so its trie is cut by context: each part is built
-where the counts of its contexts meet, and answers what the documents ask of it. A chunk of
-documents asks once per distinct n-gram and gets one byte back.
+The model is too large to send around, so its trie is cut by the last words of the n-grams:
+each part is built where all counts of its n-grams meet, and answers what the documents ask of
+it. A chunk of documents asks once for the counts of its distinct n-grams of every length, and
+works out the probabilities itself.
 """
 
 from __future__ import annotations
@@ -11,22 +12,24 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.llm.lookup import Answers, Chunks, answer, pack, pack_sorted, range_cuts, request, table, unpack, unpack_sorted
-from cardflow.llm.ngram_trie import ABSENT, TrieLevel, log10_of, quantise
-from cardflow.llm.words import FOLD_CASE, mix, text_slices, word_hashes
+from cardflow.llm.lookup import Chunks, pack, pack_sorted, range_cuts, table, unpack, unpack_sorted
+from cardflow.llm.ngram_trie import TrieLevel, log10_of, quantise
+from cardflow.llm.words import FOLD_CASE, mix, word_hashes
 
 #: Weight of the shorter context's estimate, in observations.
 PRIOR = 100.0
 BEGIN, END = np.uint64(0x5D0C_0001), np.uint64(0x5D0C_0002)
-#: An n-gram's number: 32 bits of context, 32 of successor.
-_SUCCESSOR_BITS, _SUCCESSOR = np.uint64(32), np.uint64((1 << 32) - 1)
-#: Context counts travel as one byte, in steps of a sixth of a doubling.
+_WORD_BITS, _WORD = np.uint64(32), np.uint64((1 << 32) - 1)
+#: N-grams of several words are told apart by 56 bits: of a billion, about 14 share theirs with another.
+_PHRASE = np.uint64((1 << 64) - (1 << 8))
+#: Context counts enter an estimate in steps of a sixth of a doubling.
 _COUNT_STEPS = 6
-_ASKED = "level int, bucket int, chunk long, keys binary, counts binary, shorter binary, context_counts binary"
-_TOLD = "chunk long, level int, bucket int, keys binary, amounts binary, codes binary"
+_ASKED = "level int, bucket int, chunk long, keys binary, sizes binary, before binary, counts binary"
+_TOLD = "chunk long, level int, bucket int, tokens long, kinds long, totals binary, counts binary"
 
 
 class _Tokens:
@@ -47,89 +50,100 @@ class _Tokens:
         self.learnt = np.array([learns(i) for i in docs["doc_id"].to_pylist()], bool)[self.doc]
 
     def ngrams(self, level: int) -> np.ndarray:
-        """Context and successor of every token in one number: a hash of the words before it,
-        then the successor's id within that context.
-
-        A frequent context is split in 16 by successor, so that its part of the trie stays small.
-        The id also holds the rest of the context's hash, which tells apart contexts that start alike.
-        """
-        word = self.row[self.at]
-        context = word >> np.uint64(60)
+        """A hash of every token and the ``level - 1`` tokens before it."""
+        found = self.row[self.at]
         for k in range(1, level):
-            context = mix(context * np.uint64(3) + self.row[self.at - k])
-        return context ^ (word >> np.uint64(20) & _SUCCESSOR)
+            found = mix(found * np.uint64(3) + self.row[self.at - k])
+        return found
 
 
-def _vocabulary(docs: DataFrame, buckets: int, learns: Callable, id_col: str, text_col: str) -> tuple[int, int]:
-    """Number of training tokens and of distinct ones."""
+class _Phrases:
+    """The distinct n-grams of a chunk, and under each the distinct tokens found before it.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch):
-                tokens = _Tokens(part, 1, learns)
-                keys, counts = np.unique(tokens.row[tokens.at][tokens.learnt], return_counts=True)
-                yield from request(0, keys, counts.astype(np.uint64), buckets).to_batches()
-
-    def count(asked: pa.Table) -> pa.Table:
-        keys = np.concatenate([unpack_sorted(k) for k in asked["keys"].to_pylist()])
-        total = sum(int(unpack(a).sum()) for a in asked["amounts"].to_pylist())
-        return table("tokens long, kinds long", [total], [len(np.unique(keys))])
-
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    asked = rows.mapInArrow(run, "bucket int, chunk long, keys binary, amounts binary")
-    tokens, kinds = asked.groupBy("bucket").applyInArrow(count, "tokens long, kinds long").agg(F.sum("tokens"), F.sum("kinds")).first()
-    return tokens or 0, kinds or 0
-
-
-class _Model:
-    """What a chunk has been told so far, as probabilities of its tokens at each level."""
-
-    def __init__(self, tokens: _Tokens, found: pa.Table, size: int, order: int):
-        level = found["level"].to_numpy()
-        words = Answers(found.filter(pa.array(level == 1)))
-        self.count = words.total(tokens.row[tokens.at])
-        self.log10 = np.log10((self.count + 1.0) / size)
-        ends = int(words.total(np.array([END]))[0])
-        context = np.where(tokens.row[tokens.at - 1] == BEGIN, ends, words.total(tokens.row[tokens.at - 1]))
-        #: How often each token's context at the next level was seen in training.
-        self.context = context
-        for k in range(2, int(level.max(initial=1)) + 1):
-            part = found.filter(pa.array(level == k)).sort_by("bucket")
-            codes = np.concatenate([np.frombuffer(c, np.uint8) for c in part["codes"].to_pylist()])
-            _, each = np.unique(tokens.ngrams(k), return_inverse=True)
-            backed_off = self.log10 + np.log10(PRIOR / (self.context + PRIOR))
-            self.log10 = np.where(codes[each] == ABSENT, backed_off, log10_of(codes[each]))
-            if k == order:
-                break
-            # The n-gram that ends at the token before is the context of the level above.
-            counts = np.concatenate([unpack(c) for c in part["amounts"].to_pylist()])
-            before = np.concatenate(([0], counts[each][:-1]))
-            self.context = np.where(tokens.row[tokens.at - 1] == BEGIN, ends, before)
-
-
-def _answering(last: bool) -> Callable[[pa.Table], pa.Table]:
-    return lambda asked: _answer_level(asked, last)
-
-
-def _answer_level(asked: pa.Table, last: bool) -> pa.Table:
-    """Build the part of the trie that these contexts form, and look up every request in it.
-
-    Counts are only told if a further level needs them.
+    With the token before, an n-gram is one of the next length. Both lengths are thus counted
+    together, for little more than the space of one.
     """
+
+    def __init__(self, tokens: _Tokens, level: int, order: int):
+        found = tokens.ngrams(level)
+        self.keys, self.phrase = np.unique(found & _PHRASE if level > 1 else found, return_inverse=True)
+        #: For every token, its place in ``keys`` (``phrase``) and in ``before`` (``longer``).
+        self.longer = self.phrase
+        self.sizes, self.before = np.ones(len(self.keys), np.uint64), np.zeros(len(self.keys), np.uint64)
+        if 1 < level < order:
+            word = tokens.row[tokens.at - level] >> np.uint64(20) & _WORD
+            both, self.longer = np.unique(self.phrase.astype(np.uint64) << _WORD_BITS | word, return_inverse=True)
+            self.before = both & _WORD
+            self.sizes = np.bincount((both >> _WORD_BITS).astype(np.int64)).astype(np.uint64)
+
+    def ask(self, level: int, chunk: int, learnt: np.ndarray, buckets: int) -> pa.Table:
+        """One row for each part of the trie. All parts are asked for words, since each tells its share of the vocabulary."""
+        counts = np.bincount(self.longer, learnt, len(self.before)).astype(np.uint64)
+        cuts = range_cuts(self.keys, buckets)
+        ends = np.concatenate(([0], np.cumsum(self.sizes, dtype=np.int64)))[cuts]
+        to = np.arange(buckets) if level == 1 else np.flatnonzero(np.diff(cuts))
+        short = lambda x: [pack(x[cuts[b]:cuts[b + 1]]) for b in to]
+        long = lambda x: [pack(x[ends[b]:ends[b + 1]]) for b in to]
+        return table(_ASKED, np.full(len(to), level), to, np.full(len(to), chunk),
+                     [pack_sorted(self.keys[cuts[b]:cuts[b + 1]]) for b in to], short(self.sizes), long(self.before), long(counts))
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """Build the part of the trie that these n-grams form, and look up every request in it."""
+    columns = {name: [unpack(x) for x in asked[name].to_pylist()] for name in ("sizes", "before", "counts")}
+    sizes, before, counts = (np.concatenate(c) for c in columns.values())
     parts = [unpack_sorted(k) for k in asked["keys"].to_pylist()]
     keys = np.concatenate(parts)
-    join = lambda name: np.concatenate([unpack(x) for x in asked[name].to_pylist()])
-    order = np.argsort(keys)
-    heads = np.flatnonzero(np.concatenate(([True], np.diff(keys[order]) != 0)))
-    counts = np.add.reduceat(join("counts")[order], heads)
-    shorter = 10 ** log10_of(join("shorter")[order[heads]])
-    context = 2 ** (join("context_counts")[order[heads]] / _COUNT_STEPS) - 1
-    code = quantise((counts + PRIOR * shorter) / (context + PRIOR))
-    keys, seen = keys[order[heads]], counts > 0
-    trie = TrieLevel(keys[seen] >> _SUCCESSOR_BITS, keys[seen] & _SUCCESSOR, code[seen], counts[seen])
-    found = [trie.find(k >> _SUCCESSOR_BITS, k & _SUCCESSOR) for k in parts]
-    return table(_TOLD, asked["chunk"], asked["level"], asked["bucket"], [None] * len(asked),
-                 [None if last else pack(c) for _, c in found], [c.tobytes() for c, _ in found])
+    distinct, which = np.unique(keys, return_inverse=True)
+    learnt = np.flatnonzero(counts)
+    both = (np.repeat(which, sizes.astype(np.int64)).astype(np.uint64) << _WORD_BITS | before)[learnt]
+    order = np.argsort(both)
+    both = both[order]
+    heads = np.flatnonzero(np.diff(both, prepend=~both[:1]))
+    sums = np.add.reduceat(counts[learnt[order]], heads) if len(heads) else counts[:0]
+    trie = TrieLevel(distinct[(both[heads] >> _WORD_BITS).astype(np.int64)], both[heads] & _WORD, sums)
+    totals, found = trie.find(keys, sizes.astype(np.int64), before)
+
+    def split(values: np.ndarray, like: list[np.ndarray]) -> list[bytes]:
+        return [pack(v) for v in np.split(values, np.cumsum([len(x) for x in like])[:-1])]
+
+    n = len(asked)
+    return table(_TOLD, asked["chunk"], asked["level"], asked["bucket"], np.full(n, int(trie.totals.sum())),
+                 np.full(n, len(trie.totals)), split(totals, parts), split(found, columns["before"]))
+
+
+def _estimate(count: np.ndarray, context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Log10 probabilities of tokens seen ``count`` times after a context seen ``context`` times.
+
+    ``shorter`` holds the estimates after the shorter context. What was seen in training is
+    rounded to the model's one byte.
+    """
+    seen = 2 ** (np.rint(_COUNT_STEPS * np.log2(context + 1.0)) / _COUNT_STEPS) - 1
+    p = (count + PRIOR * 10 ** log10_of(quantise(10**shorter))) / (seen + PRIOR)
+    return np.where(count > 0, log10_of(quantise(p)), shorter + np.log10(PRIOR / (context + PRIOR)))
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    """The documents of each batch that belong to one chunk as one compressed value."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for batch in batches:
+            batch = batch.take(pc.sort_indices(batch["chunk"]))
+            chunks, starts = np.unique(batch["chunk"].to_numpy(), return_index=True)
+            docs, out = batch.select(["doc_id", "text"]), []
+            for lo, hi in zip(starts, [*starts[1:], len(batch)]):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, docs.schema, options=options) as stream:
+                    stream.write_batch(docs.slice(lo, hi - lo))
+                out.append(sink.getvalue().to_pybytes())
+            yield from table("chunk long, docs binary", chunks, out).to_batches()
+
+    return rows.mapInArrow(run, "chunk long, docs binary")
+
+
+def _unpacked(rows: pa.Table) -> pa.Table:
+    return pa.concat_tables([pa.ipc.open_stream(d).read_all() for d in rows["docs"].to_pylist()])
 
 
 def score_documents(docs: DataFrame, order: int = 2, learns: Callable[[int | None], bool] = lambda _id: True,
@@ -144,43 +158,39 @@ def score_documents(docs: DataFrame, order: int = 2, learns: Callable[[int | Non
     texts hold only the end. With nothing to learn from all tokens are equally unlikely.
     Other columns are ignored.
     """
-    chunks = Chunks(docs, id_col, text_col)
+    chunks = Chunks(docs, id_col, text_col, larger=2)
+    # Dealt by id and text, so that rows without an id do not meet in one chunk.
+    chunks.rows = _packed(chunks.rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks.count)).cast("long")))
     buckets = chunks.buckets
-    train_tokens, kinds = _vocabulary(docs, buckets, learns, id_col, text_col)
-    size = float(train_tokens + kinds + 1)
-
-    def ask_words(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        tokens = _Tokens(rows, 1, learns)
-        keys, each = np.unique(tokens.row[tokens.at], return_inverse=True)
-        return keys, np.bincount(each, tokens.learnt, len(keys)).astype(np.uint64)
-
-    def ask_level(level: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-        def run(rows: pa.Table, found: pa.Table) -> pa.Table:
-            tokens = _Tokens(rows, max(level, 2), learns)
-            model = _Model(tokens, found, size, order)
-            keys, first, each = np.unique(tokens.ngrams(level), return_index=True, return_inverse=True)
-            counts = np.bincount(each, tokens.learnt, len(keys)).astype(np.uint64)
-            shorter = quantise(10 ** model.log10[first])
-            context = np.rint(_COUNT_STEPS * np.log2(model.context[first] + 1.0)).astype(np.uint64)
-            cuts = range_cuts(keys, buckets)
-            full = np.flatnonzero(np.diff(cuts))
-            part = lambda x: [pack(x[cuts[b]:cuts[b + 1]]) for b in full]
-            return table(_ASKED, np.full(len(full), level), full, np.full(len(full), rows["chunk"][0].as_py()),
-                         [pack_sorted(keys[cuts[b]:cuts[b + 1]]) for b in full], part(counts), part(shorter), part(context))
-
-        return run
-
-    def score(rows: pa.Table, found: pa.Table) -> pa.Table:
-        tokens = _Tokens(rows, max(order, 2), learns)
-        model = _Model(tokens, found, size, order)
-        sums = lambda x: np.bincount(tokens.doc, x, len(rows))
-        return table(schema, rows["doc_id"], tokens.sizes, sums(model.count > 0).astype(np.int64), np.full(len(rows), train_tokens),
-                     sums(np.log10((model.count + 1.0) / size)), sums(model.log10))
+    levels = [1, *range(2, order + 1, 2)]
+
+    def ask(rows: pa.Table) -> pa.Table:
+        tokens = _Tokens(_unpacked(rows), max(order, 2), learns)
+        return pa.concat_tables([_Phrases(tokens, k, order).ask(k, rows["chunk"][0].as_py(), tokens.learnt, buckets) for k in levels])
+
+    def score(rows: pa.Table, told: pa.Table) -> pa.Table:
+        docs = _unpacked(rows)
+        tokens = _Tokens(docs, max(order, 2), learns)
+        #: How often the n-gram that ends at each token was seen in training, by its length.
+        seen = {}
+        for k in levels:
+            phrases, found = _Phrases(tokens, k, order), told.filter(pc.field("level") == k).sort_by("bucket")
+            join = lambda name: np.concatenate([unpack(x) for x in found[name].to_pylist()])
+            seen[k] = join("totals")[phrases.phrase]
+            if 1 < k < order:
+                seen[k + 1] = join("counts")[phrases.longer]
+        words = told.filter(pc.field("level") == 1)
+        train_tokens, kinds = (pc.sum(words[c]).as_py() for c in ("tokens", "kinds"))
+        base = log10 = np.log10((seen[1] + 1.0) / float(train_tokens + kinds + 1))
+        first, ends = tokens.row[tokens.at - 1] == BEGIN, seen[1][tokens.row[tokens.at] == END][0]
+        for k in range(2, order + 1):
+            # The shorter n-gram that ends at the token before is the context. Each text begins after an end.
+            context = np.where(first, ends, np.concatenate((seen[1][:1], seen[k - 1][:-1])))
+            log10 = _estimate(seen[k], context, log10)
+        sums = lambda x: np.bincount(tokens.doc, x, len(docs))
+        return table(schema, docs["doc_id"], tokens.sizes, sums(seen[1] > 0).astype(np.int64), np.full(len(docs), train_tokens),
+                     sums(base), sums(log10))
 
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    told = answer(chunks.ask(ask_words), lambda n: n > 0).withColumns(
-        {"level": F.lit(1), "bucket": F.lit(0), "codes": F.lit(None).cast("binary")}).select("chunk", "level", "bucket", "keys", "amounts", "codes")
-    for level in range(2, order + 1):
-        asked = chunks.with_answers(told, ask_level(level), _ASKED)
-        told = told.union(asked.groupBy("bucket").applyInArrow(_answering(level == order), _TOLD))
-    return chunks.with_answers(told, score, schema)
+    asked = chunks.rows.groupBy("chunk").applyInArrow(ask, _ASKED)
+    return chunks.with_answers(asked.groupBy("level", "bucket").applyInArrow(_answer, _TOLD), score, schema)

@@ -53,14 +53,15 @@ class Chunks:
     """Documents dealt into chunks by a hash of their id, as (chunk, doc_id, text).
 
     Every step over the same ``Chunks`` groups the same rows by the same column, so Spark
-    shuffles the texts once and reuses that exchange.
+    shuffles the texts once and reuses that exchange. Chunks are ``larger`` times the usual size
+    for keys that repeat often within a chunk.
     """
 
-    def __init__(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"):
+    def __init__(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", larger: int = 1):
         size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
         parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Small inputs are cut finer to use all cores, but not so fine that packing loses its point.
-        self.count = max(min(2 * parts, size >> 20), size // CHUNK_BYTES) + 1
+        self.count = max(min(2 * parts, size >> 20), size // CHUNK_BYTES) // larger + 1
         self.buckets = int(max(min(2 * parts, size >> 22), size // BUCKET_BYTES) + 1)
         self.rows = docs.select(
             self.of(F.col(id_col)), F.col(id_col).cast("long").alias("doc_id"),

@@ -1,9 +1,9 @@
 """One level of an n-gram trie in Elias-Fano form, mapped from files.
 
-A level holds contexts in ascending order, each with the range of its successors. Contexts
+A level holds contexts in ascending order, each with the range of its words. Contexts
 and range starts only grow, so both are stored as Elias-Fano sequences: about two bits per
-entry plus the low bits. Successors have ids of four bytes, hashes that tell them apart within
-their context (of a million, about 15 share theirs with another), and a probability of one byte.
+entry plus the low bits. Words have ids of four bytes, hashes that tell them apart within
+their context (of a hundred thousand, about two share theirs with another).
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ import numpy as np
 
 #: A probability is stored as its negative logarithm in steps of 1/16 decade.
 STEPS = 16
-ABSENT = 0
 
 
 def quantise(p: np.ndarray) -> np.ndarray:
@@ -92,30 +91,36 @@ class EliasFano:
 
 
 class TrieLevel:
-    """Successors of contexts, from sorted distinct (context, successor) pairs."""
+    """Counts of words by context, from sorted distinct (context, word) pairs."""
 
-    def __init__(self, contexts: np.ndarray, successors: np.ndarray, codes: np.ndarray, counts: np.ndarray):
+    def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray):
         heads = np.flatnonzero(np.concatenate(([True], contexts[1:] != contexts[:-1]))) if len(contexts) else np.empty(0, np.int64)
         self.contexts = EliasFano(contexts[heads])
         self.pointers = EliasFano(np.append(heads, len(contexts)).astype(np.uint64))
-        self.successors = _mapped(successors.astype(np.uint32))
-        self.codes, self.counts = _mapped(codes), _mapped(_smallest(counts))
+        self.words, self.counts = _mapped(words.astype(np.uint32)), _mapped(_smallest(counts))
+        #: The sum of each context's counts.
+        self.totals = _mapped(np.add.reduceat(counts, heads)) if len(heads) else counts[:0]
 
-    def find(self, contexts: np.ndarray, successors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probability code and count of each pair, both 0 for pairs that are not stored."""
-        codes, counts = np.zeros(len(contexts), np.uint8), np.zeros(len(contexts), np.uint64)
+    def find(self, contexts: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Total of each context, and count of each word in it; 0 for what is not stored.
+
+        The first ``sizes[0]`` words are looked up in the first context, and so on.
+        """
+        totals, counts = np.zeros(len(contexts), np.uint64), np.zeros(len(words), np.uint64)
         which = self.contexts.find(contexts)
-        asked = np.flatnonzero(which >= 0)
-        if not len(asked):
-            return codes, counts
-        lo = self.pointers[which[asked]].astype(np.int64)
-        last = self.pointers[which[asked] + 1].astype(np.int64) - 1
-        wanted, hi = successors[asked], last.copy()
+        known = np.flatnonzero(which >= 0)
+        if not len(known):
+            return totals, counts
+        totals[known] = self.totals[which[known]]
+        asked = np.flatnonzero(np.repeat(which >= 0, sizes))
+        each = lambda x: np.repeat(x.astype(np.int64), sizes[known])
+        lo, last = each(self.pointers[which[known]]), each(self.pointers[which[known] + 1]) - 1
+        wanted, hi = words[asked], last.copy()
         while (open_ := lo < hi).any():
             middle = (lo + hi) >> 1
-            less = self.successors[middle] < wanted
+            less = self.words[middle] < wanted
             lo = np.where(open_ & less, middle + 1, lo)
             hi = np.where(open_ & ~less, middle, hi)
-        found = self.successors[lo] == wanted
-        codes[asked[found]], counts[asked[found]] = self.codes[lo[found]], self.counts[lo[found]]
-        return codes, counts
+        found = self.words[lo] == wanted
+        counts[asked[found]] = self.counts[lo[found]]
+        return totals, counts

@@ -177,6 +177,27 @@ def test_document_likelihood(spark, docs, texts, scratch, monkeypatch):
         assert abs(row.score - total) < 0.06 * row.n_tokens
 
 
+def test_all_ngram_lengths_are_counted_in_one_exchange(docs):
+    plan = score_documents(docs, order=3)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\((?:level#\d+, )?bucket#", plan)) == 1
+
+
+def test_longer_language_model(docs, texts):
+    """Four words at most, of which the longest are counted apart from the others."""
+    grams = [["<"] * 3 + split((t or "").lower()) + [None] for t in texts]
+    learnt = [tuple(t[k - 3:k + 1]) for t in grams for k in range(3, len(t))]
+    counts, contexts = (Counter(g[-n:end] for g in learnt for n in range(lo, 5)) for lo, end in ((1, None), (2, -1)))
+    size = len(learnt) + len({g[-1] for g in learnt}) + 1
+    for row in score_documents(docs, order=4).collect():
+        t, total = grams[row.doc_id], 0.0
+        for k in range(3, len(t)):
+            p = (counts[(t[k],)] + 1) / size
+            for n in (2, 3, 4):
+                p = (counts[tuple(t[k - n + 1:k + 1])] + PRIOR * p) / (contexts[tuple(t[k - n + 1:k])] + PRIOR)
+            total += math.log10(p)
+        assert abs(row.score - total) < 0.06 * row.n_tokens
+
+
 @pytest.mark.parametrize("level", [2, 3])
 def test_successors_have_numbers_of_their_own(level):
     text = " ".join(f"the w{i}" for i in range(100_000))
