@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardflow import schemas
+from cardflow.operators import extension
 from cardflow.operators.joins import radius_join
 from cardflow.operators.nearest import nearest_neighbour
 from cardflow.plans import proximity
@@ -69,6 +70,20 @@ def test_long_lists_are_stored_small(spark, scratch):
     assert sum(os.path.getsize(f.removeprefix("file://")) for f in stored.inputFiles()) < 50_000
 
 
+def test_lists_of_a_crowded_cell(spark, monkeypatch):
+    """The terminals around a crowd are sent once per grid cell, and its lists come in several parts."""
+    customers = spark.range(3000).selectExpr("id AS CUSTOMER_ID", "1D AS x_customer_id", "1D AS y_customer_id")
+    terminals = spark.range(40).selectExpr("id AS TERMINAL_ID", "1D AS x_terminal_id", "id / 10 AS y_terminal_id")
+    lists = proximity.linked_lists(customers, terminals, 2.0)
+    assert lists.groupBy("available_terminals", "nb_terminals").count().collect() == [(list(range(30)), 30, 3000)]
+    keyed = [t.selectExpr("*", "1 AS cell") for t in (customers, terminals)]
+    _, side = extension._dealt_with_lookup(*keyed, ["cell"], proximity.LIST_BLOCK)
+    assert side.count() == 40
+    monkeypatch.setattr(proximity, "LIST_ENTRIES", 3000)
+    parts = list(proximity._list_within(2.0)(customers.toArrow(), terminals.toArrow()))
+    assert [len(p) for p in parts] == [100] * 30
+
+
 def test_nearest_ties_and_far_points(spark):
     terminals = spark.createDataFrame(
         [(5, 1.0, 0.0), (4, -1.0, 0.0), (9, 90.0, 90.0), (8, None, 3.0)],
