@@ -97,3 +97,26 @@ def test_one_batch_leaves_nothing_to_compare(spark, sf001, scratch):
         rows = read_table(spark, sf001, table)
         (rows.filter("TX_DATETIME < '2022-01-05'") if table == "tx_history" else rows).write.parquet(f"{scratch}/{table}.parquet")
     assert models.retrain_classifier(spark, scratch).collect() == []
+
+
+def test_features_are_computed_once_for_all_models(spark, scratch, monkeypatch):
+    """Rows are shuffled once by customer and once by terminal, however many models are trained."""
+    rows = spark.range(400).selectExpr("id % 20 AS CUSTOMER_ID", "id % 7 AS TERMINAL_ID", "id % 50 * 10D AS TX_AMOUNT",
+                                       "CAST(id % 50 > 40 AS long) AS TX_FRAUD", "id * 60 AS TX_TIME_SECONDS")
+    customers = spark.range(20).selectExpr("id AS CUSTOMER_ID", "1D AS x_customer_id", "2D AS y_customer_id", "50D AS mean_amount",
+                                           "25D AS std_amount", "1D AS mean_nb_tx_per_day")
+    terminals = spark.range(7).selectExpr("id AS TERMINAL_ID", "3D AS x_terminal_id", "4D AS y_terminal_id")
+    found, make = [], models.fraud_features
+    monkeypatch.setattr(models, "fraud_features", lambda *args: found.append(make(*args)) or found[-1])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        models.train_classifiers(rows, customers, terminals, {f"{scratch}/{p}": models._logistic(p) for p in (0.1, 0.2)})
+        plan = found[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Two for the rows, one for each of the four tables that they are joined with.
+    assert len(found) == 1 and plan.count("Exchange hashpartitioning") == 6
+    means = [models.score_with(f"{scratch}/{p}", rows, customers, terminals).agg(F.count("score"), F.stddev("score")).first() for p in (0.1, 0.2)]
+    # Both models score every row, and the more cautious one spreads its scores less.
+    assert means[0][0] == means[1][0] == 400 and means[0][1] > means[1][1] > 0
