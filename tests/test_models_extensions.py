@@ -120,3 +120,20 @@ def test_features_are_computed_once_for_all_models(spark, scratch, monkeypatch):
     means = [models.score_with(f"{scratch}/{p}", rows, customers, terminals).agg(F.count("score"), F.stddev("score")).first() for p in (0.1, 0.2)]
     # Both models score every row, and the more cautious one spreads its scores less.
     assert means[0][0] == means[1][0] == 400 and means[0][1] > means[1][1] > 0
+
+
+def test_candidates_score_the_same_features(spark, scratch, monkeypatch):
+    """The newest batch's features are computed once, not once per candidate."""
+    spark.range(600).selectExpr(
+        "id AS TRANSACTION_ID", "timestampadd(SECOND, id % 50, IF(id < 400, TIMESTAMP_NTZ '2022-01-01', TIMESTAMP_NTZ '2022-02-01')) AS TX_DATETIME",
+        "id % 20 AS CUSTOMER_ID", "id % 7 AS TERMINAL_ID", "id % 50 * 10D AS TX_AMOUNT", "id % 50 AS TX_TIME_SECONDS", "0L AS TX_TIME_DAYS",
+        "CAST(id % 50 > 40 AS long) AS TX_FRAUD", "0L AS TX_FRAUD_SCENARIO").write.parquet(f"{scratch}/tx_history.parquet")
+    spark.range(20).selectExpr("id AS CUSTOMER_ID", "1D AS x_customer_id", "2D AS y_customer_id", "50D AS mean_amount", "25D AS std_amount",
+                               "1D AS mean_nb_tx_per_day").write.parquet(f"{scratch}/customer_profiles.parquet")
+    spark.range(7).selectExpr("id AS TERMINAL_ID", "3D AS x_terminal_id", "4D AS y_terminal_id").write.parquet(f"{scratch}/terminal_profiles.parquet")
+    monkeypatch.setattr(models, "_candidates", lambda: {"a": models._logistic(0.1), "b": models._logistic(0.2)})
+    learnt, make = [], models.fraud_features
+    monkeypatch.setattr(models, "fraud_features", lambda *args: learnt.append(args[5]) or make(*args))
+    rows = models.retrain_classifier(spark, scratch, f"{scratch}/out").collect()
+    assert [r.test_rows for r in rows] == [200, 200] and sum(r.chosen for r in rows) == 1
+    assert learnt == [True, False, True]
