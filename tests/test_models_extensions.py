@@ -137,3 +137,32 @@ def test_candidates_score_the_same_features(spark, scratch, monkeypatch):
     rows = models.retrain_classifier(spark, scratch, f"{scratch}/out").collect()
     assert [r.test_rows for r in rows] == [200, 200] and sum(r.chosen for r in rows) == 1
     assert learnt == [True, False, True]
+
+
+def _card_tables(spark):
+    """Made-up transactions with the profiles of their customers and terminals."""
+    rows = spark.range(400).selectExpr("id % 20 AS CUSTOMER_ID", "id % 7 AS TERMINAL_ID", "id % 50 * 10D AS TX_AMOUNT",
+                                       "CAST(id % 50 > 40 AS long) AS TX_FRAUD", "id * 60 AS TX_TIME_SECONDS")
+    customers = spark.range(20).selectExpr("id AS CUSTOMER_ID", "1D AS x_customer_id", "2D AS y_customer_id", "50D AS mean_amount",
+                                           "25D AS std_amount", "1D AS mean_nb_tx_per_day")
+    return rows, customers, spark.range(7).selectExpr("id AS TERMINAL_ID", "3D AS x_terminal_id", "4D AS y_terminal_id")
+
+
+def test_transactions_stay_in_place_while_entities_are_few(spark, scratch, monkeypatch):
+    """Above Spark's own small limit for broadcasts, up to a million entities still spare the rows a shuffle."""
+    rows, customers, terminals = _card_tables(spark)
+    counts = []
+    for key in ("TERMINAL_ID", "CUSTOMER_ID"):
+        models._fraud_counts(rows, key).write.parquet(f"{scratch}/{key}")
+        counts.append(spark.read.parquet(f"{scratch}/{key}"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        few = models.fraud_features(rows, *counts, customers, terminals)
+        assert "Exchange hashpartitioning" not in few._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(models, "SENT_ENTITIES", 6)
+        many = models.fraud_features(rows, *counts, customers, terminals)
+        assert many._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 6
+        assert sorted(few.collect()) == sorted(many.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
