@@ -166,3 +166,23 @@ def test_transactions_stay_in_place_while_entities_are_few(spark, scratch, monke
         assert sorted(few.collect()) == sorted(many.collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_evaluation_joins_the_history_once(spark, scratch, monkeypatch):
+    """Rows meet the profiles once for all batches, and a stored model scores its batch as the evaluation did."""
+    rows, customers, terminals = _card_tables(spark)
+    starts = "CASE WHEN TX_TIME_SECONDS < 9000 THEN TIMESTAMP_NTZ '2022-01-01' WHEN TX_TIME_SECONDS < 18000 THEN TIMESTAMP_NTZ '2022-02-01' ELSE TIMESTAMP_NTZ '2022-03-01' END"
+    history = rows.selectExpr("TX_TIME_SECONDS AS TRANSACTION_ID", f"timestampadd(SECOND, TX_TIME_SECONDS, {starts}) AS TX_DATETIME", "*",
+                              "0L AS TX_TIME_DAYS", "0L AS TX_FRAUD_SCENARIO")
+    for name, table in (("tx_history", history), ("customer_profiles", customers), ("terminal_profiles", terminals)):
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    joined, make = [], models.first_located
+    monkeypatch.setattr(models, "first_located", lambda *args: joined.append(1) or make(*args))
+    found = models.classifier_evaluation(spark, scratch, f"{scratch}/out").collect()
+    assert len(joined) == 1 and [(str(r.batch_start), r.train_rows, r.tp + r.fp + r.fn + r.tn) for r in found] == [
+        ("2022-02-01", 150, 150), ("2022-03-01", 300, 100)]
+    for r in found:
+        stored = spark.read.parquet(f"{scratch}/out/scored-{r.batch_start}")
+        again = models.score_with(f"{scratch}/out/model-{r.batch_start}", stored.drop("score"), customers, terminals)
+        pairs = zip(sorted(stored.select("TRANSACTION_ID", "score").collect()), sorted(again.select("TRANSACTION_ID", "score").collect()), strict=True)
+        assert all(a[0] == b[0] and abs(a[1] - b[1]) < 1e-12 for a, b in pairs)
