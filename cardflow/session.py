compact_history: merge small files without sorting or joining by shuffle

Symptom: On 22 million rows (four tasks in 3 GB of heap) the merge spilled 414 MB and shuffled every row twice.
Evidence: Spark sorts rows before a partitioned write, so each task held a whole merged file, though all its rows belong to one partition. It also took the list of files to be as large as the files, and shuffled all rows to join it.
Fix: The merge writes its files without that sort. A list of up to 100,000 files is sent to the tasks instead of shuffling the rows.
Effect: at 1 GB of input CPU 436 -> 412 s, shuffle 4.59 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 2.96 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 973 -> 973 MB; at 6 GB of input CPU 2158 -> 1726 s, shuffle 28.01 -> 18.50 GB, spill 21.51 -> 8.56 GB, read 18.05 -> 18.04 GB, longest task 60 -> 57 s, peak JVM execution memory of a task 1812 -> 1812 MB; with hot keys, at 1 GB of input CPU 439 -> 428 s, shuffle 4.48 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 2.89 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 973 -> 973 MB.

@@ -85,6 +85,21 @@ def build_session(app_name: str = "cardflow", master: str | None = None) -> Spar
     return builder.getOrCreate()
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession):
+    """While the block runs, a task that writes to a partitioned table does not sort its rows first.
+
+    Meant for tasks that hold rows of one partition each. Should a task meet a second one, Spark
+    sorts what follows, so no task has more than two files open."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "2")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def bucketed(df, *keys: str):
     """``df`` written as a table bucketed on ``keys``, for as long as the block runs.

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardflow.session import checkpointed, delete_made_here, hadoop_path
+from cardflow.session import checkpointed, delete_made_here, hadoop_path, unsorted_writes
 from cardflow.sources.tables import parquet_scan
 
 FILE_BYTES = 128 << 20
 #: Merged files carry this name in front. Partitions that hold nothing else are left alone.
 MERGED = "merged"
 COPIES = "_copies"
+#: A list of at most this many files is sent to all tasks (about 100 bytes a file).
+SENT_FILES = 100_000
 
 
 def data_files(spark: SparkSession, path: str, partition: str) -> DataFrame:
@@ -49,8 +51,12 @@ def copy_small_files(spark: SparkSession, path: str, partition: str, schema: Str
     """First step: copy the rows of partitions with loose files. Returns the copy's folder, or
     nothing if all partitions are merged."""
     plan = checkpointed(_loose_files(spark, path, partition, file_bytes))
-    if plan.isEmpty():
+    files = plan.count()
+    if not files:
         return None
+    if files <= SENT_FILES:
+        # Spark takes the list to be as large as the files in it and would shuffle all rows to join it.
+        plan = F.broadcast(plan)
     rows = parquet_scan(spark, path, schema)
     named = rows.select("*", F.col("_metadata.file_name").alias("file"))
     copy = f"{path}/{COPIES}/{uuid.uuid4().hex}"
@@ -60,13 +66,16 @@ def copy_small_files(spark: SparkSession, path: str, partition: str, schema: Str
 
 
 def replace_small_files(rows: DataFrame, path: str, partition: str) -> None:
-    """Second step: overwrite exactly the partitions of ``rows``, one file per piece."""
+    """Second step: overwrite exactly the partitions of ``rows``, one file per piece.
+
+    A task gets one piece, and so the rows of one partition, which need no sort."""
     pieces = rows.agg(F.max("_piece")).first()[0]
     if pieces is None:
         return
-    (rows.repartitionById(pieces + 1, F.col("_piece").cast("int")).drop("_piece", "file").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("mapreduce.output.basename", MERGED)
-     .partitionBy(partition).parquet(path))
+    with unsorted_writes(rows.sparkSession):
+        (rows.repartitionById(pieces + 1, F.col("_piece").cast("int")).drop("_piece", "file").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").option("mapreduce.output.basename", MERGED)
+         .partitionBy(partition).parquet(path))
 
 
 def _lost(spark: SparkSession, copy: str, path: str, partition: str, schema: StructType | None) -> DataFrame:

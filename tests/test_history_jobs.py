@@ -6,6 +6,7 @@ import shutil
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cardflow import schemas
@@ -14,6 +15,7 @@ from cardflow.functions.keyed_random import keyed_uniform
 from cardflow.operators.running import running_totals, with_previous
 from cardflow.plans import incoming, investigation, profiles, recovery, reports, storage
 from cardflow.plans.expansion import expand, linked_profiles
+from cardflow.session import unsorted_writes
 from cardflow.sources import compaction
 from cardflow.sources.sinks import parquet_append
 from cardflow.sources.tables import read_table
@@ -79,6 +81,37 @@ def test_small_files_are_merged_once(spark, small_files):
     assert data_names(small_files) == merged
 
 
+def test_rows_are_neither_joined_by_shuffle_nor_sorted(spark, small_files, monkeypatch):
+    """The copy needs no shuffle, and a task that writes a merged file need not hold all its rows to sort them."""
+    setting, write, plans, settings = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, [], []
+
+    def parquet(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        settings.append(spark.conf.get(setting))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    rows = bag(storage.read_stored(spark, small_files))
+    compaction.merge_small_files(spark, small_files, "batch_start", SCHEMA)
+    assert "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
+    assert settings == ["0", "2"] and spark.conf.get(setting) == "0"
+    assert bag(storage.read_stored(spark, small_files)) == rows
+
+
+def test_unsorted_writes(spark):
+    spark.range(3).selectExpr("id", "id % 2 AS part").write.partitionBy("part").mode("overwrite").saveAsTable("written")
+    plan = lambda: spark.sql("EXPLAIN INSERT INTO written SELECT id, id % 2 FROM range(9)").first()[0]
+    try:
+        assert "Sort [" in plan()
+        with unsorted_writes(spark):
+            assert "Sort [" not in plan()
+            spark.sql("INSERT INTO written SELECT id, id % 5 FROM range(0, 50, 1, 1)")
+        assert "Sort [" in plan() and spark.table("written").count() == 53
+        assert spark.table("written").filter("part = 4").count() == 10
+    finally:
+        spark.sql("DROP TABLE written")
+
+
 def test_large_partitions_keep_several_files(spark, small_files):
     rows = bag(storage.read_stored(spark, small_files))
     size = compaction.data_files(spark, small_files, "batch_start").agg(F.max("bytes")).first()[0]
