pick_terminal: compare each customer with fewer terminals

Symptom: CPU time grew faster than the tables: 128 seconds at 30 times sf0.1 and 592 at 100 times (a power of 1.27).
Evidence: At 100 times, one stage took 525 of 628 task seconds. For each customer it compared all terminals of nine grid cells, nearly three times those in reach.
Fix: Terminals that none of about 20 neighbouring customers can reach are left out once for all of them. Lists are only searched for repeated ids if a terminal has several locations.
Effect: at 1 GB of input CPU 479 -> 346 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 10455 -> 6414 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 856 -> 506 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 490 -> 340 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -80,6 +80,17 @@ GROUP BY c.CUSTOMER_ID, t.TERMINAL_ID
 LIST_BLOCK = 20_000
 #: List entries that are handed on at once, about.
 LIST_ENTRIES = 500_000
+#: Neighbouring customers for whom the terminals that none of them can reach are left out at once, about.
+NEIGHBOURS = 20
+
+
+def _neighbourhoods(x: np.ndarray, y: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the points of one grid cell in which those of a small square follow each other, and
+    where each square begins. The more points there are, the smaller are the squares."""
+    side = radius * min(1.0, (NEIGHBOURS / len(x)) ** 0.5)
+    squares = np.floor(np.column_stack([x, y]) / side)
+    order = np.lexsort(squares.T)
+    return order, np.flatnonzero(np.concatenate(([True], (np.diff(squares[order], axis=0) != 0).any(axis=1))))
 
 
 def _list_within(radius: float):
@@ -87,21 +98,28 @@ def _list_within(radius: float):
 
     def fn(rows: pa.Table, side: pa.Table) -> Iterator[pa.RecordBatch]:
         side = side.sort_by("TERMINAL_ID")
-        ids, tx, ty = (side[c].to_numpy() for c in ("TERMINAL_ID", *TERMINAL_XY))
-        rows = rows.combine_chunks()
+        all_ids, all_x, all_y = (side[c].to_numpy() for c in ("TERMINAL_ID", *TERMINAL_XY))
+        moved = (all_ids[1:] == all_ids[:-1]).any()
+        order, begins = _neighbourhoods(*(rows[c].to_numpy() for c in CUSTOMER_XY), radius)
+        rows = rows.take(order).combine_chunks()
+        xs, ys = (rows[c].to_numpy() for c in CUSTOMER_XY)
         found, entries = [], 0
-        for n, (x, y) in enumerate(zip(*(rows[c].to_numpy() for c in CUSTOMER_XY)), 1):
-            dx, dy = x - tx, y - ty
-            near = ids[np.sqrt(dx * dx + dy * dy) < radius]
-            # A terminal with several locations may be near with more than one.
-            found.append(near[np.diff(near, prepend=near[:1] - 1) != 0])
-            entries += len(found[-1])
-            if entries >= LIST_ENTRIES or n == len(rows):
-                sizes = np.array([len(f) for f in found], np.int64)
-                lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), np.concatenate(found))
-                part = rows.slice(n - len(found), len(found)).append_column("available_terminals", lists)
-                yield from part.append_column("nb_terminals", pa.array(sizes)).to_batches()
-                found, entries = [], 0
+        for begin, end in zip(begins, [*begins[1:], len(rows)]):
+            dx, dy = (np.maximum(np.maximum(v[begin:end].min() - t, t - v[begin:end].max()), 0) for v, t in ((xs, all_x), (ys, all_y)))
+            reached = np.sqrt(dx * dx + dy * dy) < radius
+            ids, tx, ty = all_ids[reached], all_x[reached], all_y[reached]
+            for n, (x, y) in enumerate(zip(xs[begin:end], ys[begin:end]), begin + 1):
+                dx, dy = x - tx, y - ty
+                near = ids[np.sqrt(dx * dx + dy * dy) < radius]
+                # A terminal with several locations may be near with more than one.
+                found.append(near[np.diff(near, prepend=near[:1] - 1) != 0] if moved else near)
+                entries += len(found[-1])
+                if entries >= LIST_ENTRIES or n == len(rows):
+                    sizes = np.array([len(f) for f in found], np.int64)
+                    lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), np.concatenate(found))
+                    part = rows.slice(n - len(found), len(found)).append_column("available_terminals", lists)
+                    yield from part.append_column("nb_terminals", pa.array(sizes)).to_batches()
+                    found, entries = [], 0
 
     return fn
 

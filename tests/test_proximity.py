@@ -3,6 +3,8 @@
 import math
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +86,23 @@ def test_lists_of_a_crowded_cell(spark, monkeypatch):
     assert [len(p) for p in parts] == [100] * 30
 
 
+def test_far_terminals_are_left_out_for_neighbours_at_once(monkeypatch):
+    """Lists are exact, also for customers without a place, and most terminals out of reach are not compared with each customer."""
+    draws = np.random.default_rng(0)
+    xy = np.concatenate([draws.uniform(10, 20, (1000, 2)), [[np.nan, 12.0], [12.0, np.nan]]])
+    places = draws.uniform(0, 30, (2000, 2))
+    customers = pa.table({"CUSTOMER_ID": np.arange(len(xy)), "x_customer_id": xy[:, 0], "y_customer_id": xy[:, 1]})
+    terminals = pa.table({"TERMINAL_ID": np.arange(2000), "x_terminal_id": places[:, 0], "y_terminal_id": places[:, 1]})
+    dx, dy = (xy[:, [i]] - places[:, i] for i in (0, 1))
+    wanted = [np.flatnonzero(near).tolist() for near in np.sqrt(dx * dx + dy * dy) < 10]
+    root, compared = np.sqrt, []
+    monkeypatch.setattr(np, "sqrt", lambda v: compared.append(v.size) or root(v))
+    parts = list(proximity._list_within(10.0)(customers, terminals))
+    got = {c: near for part in parts for c, near in zip(part["CUSTOMER_ID"].to_pylist(), part["available_terminals"].to_pylist())}
+    assert [got[c] for c in range(len(xy))] == wanted
+    assert sum(compared) < 0.6 * len(xy) * 2000
+
+
 def test_nearest_ties_and_far_points(spark):
     terminals = spark.createDataFrame(
         [(5, 1.0, 0.0), (4, -1.0, 0.0), (9, 90.0, 90.0), (8, None, 3.0)],
